@@ -47,8 +47,16 @@ def create_if_absent(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by these writers, with its declared columns only."""
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    """Read a table written by these writers with its declared schema (an empty table has no files)."""
+    full = schema
+    if DAY not in schema.fieldNames():
+        full = T.StructType(schema.fields + [T.StructField(DAY, T.DateType())])
+    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType(schema.fields + [T.StructField(DAY, T.DateType())])
+    return spark.read.schema(full).parquet(path)
 
 
 def _with_day(df: DataFrame, time_col: str) -> DataFrame:
@@ -63,7 +71,7 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str],
         rows.write.partitionBy(DAY).parquet(path)
         return read_table(spark, path, schema)
     touched = rows.select(DAY).distinct()
-    stored = spark.read.parquet(path).join(touched, DAY, "left_semi")
+    stored = _stored(spark, path, schema).join(touched, DAY, "left_semi")
     stored = stored.select(*schema.fieldNames(), DAY)
     merged = stored.join(rows.select(*key), list(key), "left_anti").unionByName(rows)
     merged = merged.checkpoint()
@@ -73,14 +81,22 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str],
 
 
 def insert_if_absent(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str],
-                     schema: T.StructType, time_col: str) -> DataFrame:
-    """Append only rows whose key the table lacks; stored rows are never changed."""
-    rows = _with_day(rows.select(*schema.fieldNames()), time_col)
+                     schema: T.StructType, time_col: str | None) -> DataFrame:
+    """Append only rows whose key the table lacks; stored rows are never changed.
+
+    With ``time_col`` the table is partitioned by its date; without, it is flat.
+    """
+    rows = rows.select(*schema.fieldNames())
+    if time_col:
+        rows = _with_day(rows, time_col)
     if path_exists(spark, path):
-        stored_keys = spark.read.parquet(path).select(*key)
+        stored_keys = read_table(spark, path, schema).select(*key)
         rows = rows.join(stored_keys, list(key), "left_anti")
     rows = rows.checkpoint()
-    rows.write.mode("append").partitionBy(DAY).parquet(path)
+    writer = rows.write.mode("append")
+    if time_col:
+        writer = writer.partitionBy(DAY)
+    writer.parquet(path)
     return read_table(spark, path, schema)
 
 

@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state, by job name."""
+
+ORACLES: dict[str, str] = {}

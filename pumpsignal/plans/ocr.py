@@ -1,0 +1,45 @@
+"""Running caller-supplied OCR engines over an image table on the executors."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+# An engine maps image bytes to an ordered list of text fragments.
+Engine = Callable[[bytes], Sequence[str]]
+
+_PRINTABLE = re.compile(rb"[\x20-\x7e]{4,}")
+
+
+def printable_runs(content: bytes) -> list[str]:
+    """A minimal engine: runs of at least four printable ASCII bytes, in byte order."""
+    return [m.group(0).decode("ascii") for m in _PRINTABLE.finditer(content or b"")]
+
+
+def extract_image_text(images: DataFrame, engines: dict[str, Callable[[], Engine]]) -> DataFrame:
+    """(image_path, engine, pos, text, error) per fragment; a failing engine does not stop the others.
+
+    Engines are built once per task from their factories; images with no
+    fragments from an engine give one row with NULL text (and the error, if any).
+    """
+    def run(batches):
+        built = {name: factory() for name, factory in engines.items()}
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                for name, engine in built.items():
+                    try:
+                        frags = list(engine(bytes(content) if content is not None else b""))
+                        err = None
+                    except Exception as exc:
+                        frags, err = [], f"{type(exc).__name__}: {exc}"
+                    if not frags:
+                        rows.append((path, name, None, None, err))
+                    rows.extend((path, name, i, str(t), None) for i, t in enumerate(frags))
+            yield pd.DataFrame(rows, columns=["image_path", "engine", "pos", "text", "error"])
+
+    return images.select("path", "content").mapInPandas(
+        run, "image_path string, engine string, pos int, text string, error string")
