@@ -41,7 +41,9 @@ PAYLOAD = ["date", "fetch_timestamp", "message_ts", "fetch_ts", "text", "image_p
 def latest_copies(log: DataFrame, first: bool = False) -> DataFrame:
     """One row per (channel, message_id): the latest fetch, or the earliest with ``first``.
 
-    Ties go to the greatest views, then the greatest text (NULL lowest).  A max
+    Ties go to the greatest views, then the greatest text, then the greatest of
+    the remaining columns in table order (NULL lowest), so the pick never
+    depends on file order.  A max
     over a struct is an ordinary aggregate, so copies are combined map-side
     before the shuffle and a hot channel costs no more than its row count.
     """
@@ -53,9 +55,9 @@ def latest_copies(log: DataFrame, first: bool = False) -> DataFrame:
     return best.select("channel", "message_id", *[F.col(f"_best.{c}").alias(c) for c in PAYLOAD])
 
 
-def bronze(log: DataFrame) -> DataFrame:
-    """Typed bronze messages: one row per key, the latest copy, times parsed."""
-    best = latest_copies(log)
+def bronze(log: DataFrame, first: bool = False) -> DataFrame:
+    """Typed bronze messages: one row per key, the latest copy (or the first), times parsed."""
+    best = latest_copies(log, first=first)
     return best.select("channel", "message_id", "message_ts", "fetch_ts",
                        F.col("text").alias("raw_text"), "image_path", "from_id", "reply_to_msg_id",
                        "views", "forwards")
