@@ -10,7 +10,9 @@ from pumpsignal.functions.scores import social_pressure
 from pumpsignal.operators.keyed import create_if_absent, high_water_marks, read_table, update_matched, upsert
 
 FUSED_KEY = ["coin", "hour_ts"]
-_COIN = Window.partitionBy("coin").orderBy("hour_ts")
+def _coin():
+    return Window.partitionBy("coin").orderBy("hour_ts")
+
 SOCIAL_INPUTS = ["hype_score", "coin_reveal_score", "entropy_mean", "msg_velocity"]
 
 
@@ -41,8 +43,8 @@ def _fuse_rows(market: DataFrame, social: DataFrame) -> DataFrame:
 
 
 def _with_lags(df: DataFrame) -> DataFrame:
-    return df.withColumn("if_score_lag1", F.coalesce(F.lag("if_score", 1).over(_COIN), F.lit(0.0))) \
-        .withColumn("if_score_lag3", F.coalesce(F.lag("if_score", 3).over(_COIN), F.lit(0.0)))
+    return df.withColumn("if_score_lag1", F.coalesce(F.lag("if_score", 1).over(_coin()), F.lit(0.0))) \
+        .withColumn("if_score_lag3", F.coalesce(F.lag("if_score", 3).over(_coin()), F.lit(0.0)))
 
 
 def fused_panel(market: DataFrame, social: DataFrame) -> DataFrame:
@@ -89,4 +91,4 @@ def patch_late_social(stored: DataFrame, social: DataFrame) -> DataFrame:
 def recent_hype(fused: DataFrame) -> DataFrame:
     """Largest hype over this row and the three rows before it (rows, not hours)."""
     return fused.select("coin", "hour_ts",
-                        F.max("hype_score").over(_COIN.rowsBetween(-3, 0)).alias("max_hype_last_3h"))
+                        F.max("hype_score").over(_coin().rowsBetween(-3, 0)).alias("max_hype_last_3h"))

@@ -11,8 +11,12 @@ from pumpsignal.functions.scores import hl_range, log_return, simple_return
 from pumpsignal.operators.keyed import create_if_absent, high_water_marks, read_table, upsert
 
 BAR_KEY = ["coin", "exchange", "hour_ts"]
-_SERIES = Window.partitionBy("coin", "exchange").orderBy("hour_ts")
-_GROUP = Window.partitionBy("coin", "exchange")
+def _series():
+    return Window.partitionBy("coin", "exchange").orderBy("hour_ts")
+
+def _group():
+    return Window.partitionBy("coin", "exchange")
+
 
 
 def ingest_candles(raw: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def hourly_bars(candles: DataFrame) -> DataFrame:
 
 def bar_returns(bars: DataFrame) -> DataFrame:
     """Simple and log return against the previous bar of the coin-exchange (rows, not hours)."""
-    prev = F.lag("close_last").over(_SERIES)
+    prev = F.lag("close_last").over(_series())
     return bars.select(*BAR_KEY, simple_return(F.col("close_last"), prev).alias("return"),
                        log_return(F.col("close_last"), prev).alias("log_return"))
 
@@ -78,9 +82,9 @@ def market_features(bars: DataFrame) -> DataFrame:
     volume_z uses the mean and sample deviation of the whole coin-exchange
     series, computed before any row is dropped; both windows share one sort.
     """
-    prev = F.lag("close_last").over(_SERIES)
-    vz = (F.col("volume_sum") - F.avg("volume_sum").over(_GROUP)) / \
-        (F.stddev_samp("volume_sum").over(_GROUP) + F.lit(1e-6))
+    prev = F.lag("close_last").over(_series())
+    vz = (F.col("volume_sum") - F.avg("volume_sum").over(_group())) / \
+        (F.stddev_samp("volume_sum").over(_group()) + F.lit(1e-6))
     df = bars.select(*BAR_KEY, log_return(F.col("close_last"), prev).alias("log_return"),
                      hl_range(F.col("high_max"), F.col("low_min"), F.col("close_last")).alias("hl_range"),
                      vz.alias("volume_z"))
@@ -115,8 +119,8 @@ def refresh_market_features(spark, path: str, bars: DataFrame) -> DataFrame:
 
 def market_base(bars: DataFrame, buckets: DataFrame) -> DataFrame:
     """Bars with zero-filled first returns, range, liquidity bucket and log volume (no score yet)."""
-    prev = F.lag("close_last").over(_SERIES)
-    first = F.row_number().over(_SERIES) == 1
+    prev = F.lag("close_last").over(_series())
+    first = F.row_number().over(_series()) == 1
     df = bars.withColumn("return", F.when(first, F.lit(0.0)).otherwise(simple_return(F.col("close_last"), prev))) \
         .withColumn("log_return", F.when(first, F.lit(0.0)).otherwise(log_return(F.col("close_last"), prev))) \
         .withColumn("hl_range", hl_range(F.col("high_max"), F.col("low_min"), F.col("close_last"))) \

@@ -11,7 +11,9 @@ from pumpsignal.functions.scores import pump_logit, sigmoid
 from pumpsignal.operators.keyed import create_if_absent, insert_if_absent, upsert
 from pumpsignal.operators.robust import robust_z
 
-_COIN = Window.partitionBy("coin").orderBy("hour_ts")
+def _coin():
+    return Window.partitionBy("coin").orderBy("hour_ts")
+
 RISK_KEY = ["coin", "hour_ts"]
 
 
@@ -23,10 +25,10 @@ def stand_in_risk(fused: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
     """
     cols = []
     for n in (1, 3, 6):
-        frame = _COIN.rowsBetween(-(n - 1), 0)
+        frame = _coin().rowsBetween(-(n - 1), 0)
         cols += [F.avg("if_score").over(frame).alias(f"q50_{n}h"),
                  (F.max("if_score").over(frame) + F.lit(0.1)).alias(f"q90_{n}h")]
-    df = fused.select("coin", "hour_ts", F.row_number().over(_COIN).alias("_r"), *cols)
+    df = fused.select("coin", "hour_ts", F.row_number().over(_coin()).alias("_r"), *cols)
     return df.filter(F.col("_r") >= length).select("hour_ts", "coin", *HEADS,
                                                    F.current_timestamp().alias("created_at"))
 

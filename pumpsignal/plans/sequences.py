@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from pumpsignal.constants import FEATURES, WINDOW_LENGTH
 from pumpsignal.operators.ordering import global_row_number
 
-_COIN = Window.partitionBy("coin").orderBy("hour_ts")
-_ALL = Window.partitionBy("coin")
+def _coin():
+    return Window.partitionBy("coin").orderBy("hour_ts")
+
+def _all():
+    return Window.partitionBy("coin")
+
 Z = [f"z_{f}" for f in FEATURES]
 
 
 def _z_columns() -> list:
-    upto = _COIN.rowsBetween(Window.unboundedPreceding, 0)
+    upto = _coin().rowsBetween(Window.unboundedPreceding, 0)
     return [((F.col(f) - F.avg(f).over(upto)) / (F.coalesce(F.stddev_samp(f).over(upto), F.lit(1.0))
                                                  + F.lit(1e-6))).alias(f"z_{f}") for f in FEATURES]
 
@@ -33,7 +37,7 @@ def expanding_zscore(fused: DataFrame) -> DataFrame:
 
 def future_max(fused: DataFrame) -> DataFrame:
     """Max if_score over this row and the next three; 0 unless all four rows exist."""
-    ahead = _COIN.rowsBetween(0, 3)
+    ahead = _coin().rowsBetween(0, 3)
     return fused.select("coin", "hour_ts", F.when(F.count("if_score").over(ahead) == 4,
                                                   F.max("if_score").over(ahead))
                         .otherwise(F.lit(0.0)).alias("future_if_max"))
@@ -43,12 +47,12 @@ def _panel(fused: DataFrame) -> DataFrame:
     """Fused rows with z-scores, row number r, coin length n and the float feature vector."""
     df = fused.select("*", *_z_columns())
     vec = F.array(*[F.col(c).cast("float") for c in Z])
-    return df.withColumn("_r", F.row_number().over(_COIN)).withColumn("_n", F.count(F.lit(1)).over(_ALL)) \
+    return df.withColumn("_r", F.row_number().over(_coin())).withColumn("_n", F.count(F.lit(1)).over(_all())) \
         .withColumn("_vec", vec)
 
 
 def _window_x(length: int = WINDOW_LENGTH):
-    return F.collect_list("_vec").over(_COIN.rowsBetween(-(length - 1), 0))
+    return F.collect_list("_vec").over(_coin().rowsBetween(-(length - 1), 0))
 
 
 def _nan_in(x) -> F.Column:
@@ -60,10 +64,10 @@ def training_sequences(fused: DataFrame, length: int = WINDOW_LENGTH, horizon: i
 
     A window holding a NaN or NULL fails the job when the rows are computed.
     """
-    ahead = _COIN.rowsBetween(0, horizon - 1)
+    ahead = _coin().rowsBetween(0, horizon - 1)
     fmax = F.when(F.count("if_score").over(ahead) == horizon, F.max("if_score").over(ahead)).otherwise(0.0)
     df = _panel(fused).withColumn("_fmax", fmax).withColumn("x", _window_x(length)) \
-        .withColumn("y", F.lead("_fmax", 1).over(_COIN).cast("float"))
+        .withColumn("y", F.lead("_fmax", 1).over(_coin()).cast("float"))
     df = df.filter((F.col("_r") >= length) & (F.col("_r") <= F.col("_n") - (horizon + 1)))
     bad = _nan_in(F.col("x")) | F.col("y").isNull() | F.isnan("y")
     checked = F.when(bad, F.raise_error(F.concat(F.lit("NaN in training window "), F.col("coin"))).cast("float")) \
@@ -75,9 +79,9 @@ def training_sequences(fused: DataFrame, length: int = WINDOW_LENGTH, horizon: i
 def horizon_targets(fused: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
     """Max raw if_score over the next 1, 3 and 6 rows for each training window with 6 rows ahead."""
     df = _panel(fused).select("coin", "hour_ts", "if_score", "_r", "_n")
-    df = df.withColumn("y_1h", F.lead("if_score", 1).over(_COIN)) \
-        .withColumn("y_3h", F.max("if_score").over(_COIN.rowsBetween(1, 3))) \
-        .withColumn("y_6h", F.max("if_score").over(_COIN.rowsBetween(1, 6)))
+    df = df.withColumn("y_1h", F.lead("if_score", 1).over(_coin())) \
+        .withColumn("y_3h", F.max("if_score").over(_coin().rowsBetween(1, 3))) \
+        .withColumn("y_6h", F.max("if_score").over(_coin().rowsBetween(1, 6)))
     df = df.filter((F.col("_r") >= length) & (F.col("_r") <= F.col("_n") - 5)
                    & (F.col("_r") + 6 <= F.col("_n")))
     return df.select("coin", "hour_ts", *[F.col(c).cast("float").alias(c) for c in ["y_1h", "y_3h", "y_6h"]])
@@ -123,6 +127,6 @@ def backtest_sequences(fused: DataFrame, social: DataFrame, length: int = WINDOW
     coins = social.select("coin").distinct()
     panel = fused.join(coins, "coin", "left_semi")
     df = _panel(panel).withColumn("x", _window_x(length)) \
-        .withColumn("ref_ts", F.lead("hour_ts", 3).over(_COIN) - F.expr("INTERVAL 3 HOURS"))
+        .withColumn("ref_ts", F.lead("hour_ts", 3).over(_coin()) - F.expr("INTERVAL 3 HOURS"))
     df = df.filter((F.col("_r") >= length) & (F.col("_r") <= F.col("_n") - 4))
     return df.select("coin", "hour_ts", "ref_ts", "x")
