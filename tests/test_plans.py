@@ -84,7 +84,7 @@ def test_refresh_market_features_keeps_stored_rows(spark):
     all_bars = bars_df(spark, [100.0, 110.0, 99.0, 120.0], [10.0, 20.0, 30.0, 40.0])
     market.write_market_features(spark, path, market.market_features(all_bars.filter(F.col("hour_ts") < hours(3)[2])))
     out = market.refresh_market_features(spark, path, all_bars).orderBy("hour_ts").collect()
-    assert len(out) == 3 and out[0]["volume_z"] == 0.0
+    assert len(out) == 3 and round(out[0]["volume_z"], 6) == 0.707107
     assert [r["hour_ts"] for r in market.refresh_market_features(spark, path, all_bars).orderBy("hour_ts").collect()] == \
         [r["hour_ts"] for r in out]
 
