@@ -120,7 +120,13 @@ class Chain:
     # ------------------------------------------------------------ fused panel and risk
     @cached_property
     def fused(self) -> DataFrame:
-        return fused.fused_panel(self.market_stand_in, self.social)
+        """The fused panel, written once to the checkpoint folder.
+
+        Risk, hype, fusion and every forecasting table read it several times
+        over; a reliable checkpoint computes the message and market chain once
+        and leaves recovery to written data instead of that long lineage.
+        """
+        return fused.fused_panel(self.market_stand_in, self.social).checkpoint()
 
     @cached_property
     def risk(self) -> DataFrame:

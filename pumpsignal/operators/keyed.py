@@ -63,6 +63,16 @@ def _with_day(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn(DAY, F.to_date(F.col(time_col)))
 
 
+def _cluster_by_day(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Range-partition on (day, key) so each task writes files for a few days only.
+
+    Without it every task writes one file per day it holds.  The key in the
+    range bounds splits a day that holds a large share of the rows over
+    several tasks instead of one.
+    """
+    return rows.repartitionByRange(DAY, *key)
+
+
 def upsert(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str],
            schema: T.StructType, time_col: str = "hour_ts") -> DataFrame:
     """Insert or replace rows by key; the new row wins.  Returns the table after the write."""
@@ -74,7 +84,7 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str],
     stored = _stored(spark, path, schema).join(touched, DAY, "left_semi")
     stored = stored.select(*schema.fieldNames(), DAY)
     merged = stored.join(rows.select(*key), list(key), "left_anti").unionByName(rows)
-    merged = merged.checkpoint()
+    merged = _cluster_by_day(merged, key).checkpoint()
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(DAY).parquet(path)
     return read_table(spark, path, schema)
@@ -92,7 +102,7 @@ def insert_if_absent(spark: SparkSession, path: str, rows: DataFrame, key: Seque
     if path_exists(spark, path):
         stored_keys = read_table(spark, path, schema).select(*key)
         rows = rows.join(stored_keys, list(key), "left_anti")
-    rows = rows.checkpoint()
+    rows = (_cluster_by_day(rows, key) if time_col else rows).checkpoint()
     writer = rows.write.mode("append")
     if time_col:
         writer = writer.partitionBy(DAY)
