@@ -50,15 +50,15 @@ def detect_coins(df: DataFrame, text_col: str, symbols: DataFrame, out: str = "d
                  key: list[str] | None = None) -> DataFrame:
     """Add the sorted distinct known symbols that are tokens of normalize_text(text), upper-cased.
 
-    A bounded symbol list (checked by count) becomes a literal array and the
+    A bounded symbol list (at most the limit rows are fetched to check) becomes a literal array and the
     match is an array intersection inside the scan stage, with no shuffle.  A
     larger list is matched by exploding tokens and joining on the symbol.
     """
     symbol_list = symbols.select(F.upper("symbol").alias("symbol")).where("symbol IS NOT NULL").distinct()
-    n = symbol_list.count()
+    probe = [r[0] for r in symbol_list.limit(SYMBOL_LITERAL_LIMIT + 1).collect()]
     tokens = text_tokens(normalize_text(F.col(text_col)))
-    if n <= SYMBOL_LITERAL_LIMIT:
-        values = sorted(r[0] for r in symbol_list.collect())
+    if len(probe) <= SYMBOL_LITERAL_LIMIT:
+        values = sorted(probe)
         lit = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
         found = F.array_sort(F.array_intersect(F.coalesce(tokens, F.array().cast("array<string>")), lit))
         return df.withColumn(out, found)

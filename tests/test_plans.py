@@ -11,7 +11,7 @@ from pumpsignal.constants import FEATURES, HEADS
 from pumpsignal.operators.asof import asof_backward
 from pumpsignal.operators.keyed import insert_if_absent, upsert
 from pumpsignal.operators.ordering import average_rank, global_row_number
-from pumpsignal.plans import fused, labels, market, risk, sequences, silver, social
+from pumpsignal.plans import anomaly, fused, labels, market, risk, sequences, silver, social
 from pumpsignal.session import run_folder
 
 T0 = dt.datetime(2024, 5, 1)
@@ -237,3 +237,17 @@ def test_parse_label_rules(spark):
     assert remapped["a_2"] == ("hype_signal", "Merged from call_to_action. Original: " + long_reason, True)
     assert remapped["a_11"] == ("hype_signal", "Merged from call_to_action. Original: None", True)
     assert remapped["a_8"] == ("noise", None, False)
+
+
+def test_forest_hash_cut_keeps_the_exact_sample(spark):
+    """Cutting copies by hash before the per-tree top-k draws the same samples as copying every row."""
+    rows = [(b, f"C{i % 7}", "ex", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i),
+             float(i % 13), float(i % 5) - 2.0, float(i % 3), float(i) / 50.0)
+            for b, n in [("low", 300), ("mid", 120), ("high", 3)] for i in range(n)]
+    scaled = spark.createDataFrame(rows, "liquidity_bucket string, coin string, exchange string, hour_ts timestamp, "
+                                         + ", ".join(f"{c} double" for c in anomaly.SCALED))
+    def nodes(oversample):
+        return sorted(tuple(r) for r in anomaly.fit_forest(scaled, trees=12, sample=16, oversample=oversample).collect())
+    full = nodes(None)
+    assert nodes(2.0) == full
+    assert nodes(1.0) == full
