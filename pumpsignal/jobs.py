@@ -284,7 +284,8 @@ def ingest_candles(spark, base):
 
 def candle_lookback(spark, base, now: str = LOOKBACK_NOW, days: int = 60):
     c = _chain(spark, base)
-    return market.candle_lookback(c.candles, now, days).select("coin", "quote", "exchange", "ts", "close", "volume")
+    recent = market.candle_lookback(c.inputs.candles, now, days)
+    return market.ingest_candles(recent).select("coin", "quote", "exchange", "ts", "close", "volume")
 
 
 def select_exchange(spark, base):

@@ -41,9 +41,16 @@ def write_candles(candles: DataFrame, path: str) -> None:
 
 
 def candle_lookback(candles: DataFrame, now: str, days: int = 60) -> DataFrame:
-    """Candles with now - lookback <= ts <= now (both inclusive); pushed to the scan."""
+    """Candles with now - lookback <= ts <= now (both inclusive).
+
+    On landed candles the bounds are compared with ``ts_ms`` itself; they fold
+    to constants, so the range reaches the Parquet scan as pushed filters and
+    row groups outside it are skipped.  Typed candles are compared on ``ts``.
+    """
     end = F.to_timestamp(F.lit(now))
     start = end - F.expr(f"INTERVAL {int(days)} DAYS")
+    if "ts_ms" in candles.columns:
+        return candles.filter((F.col("ts_ms") >= F.unix_millis(start)) & (F.col("ts_ms") <= F.unix_millis(end)))
     return candles.filter((F.col("ts") >= start) & (F.col("ts") <= end))
 
 
