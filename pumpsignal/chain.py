@@ -77,7 +77,8 @@ class Chain:
 
     @cached_property
     def universe(self) -> DataFrame:
-        return silver.coin_universe(self.silver, self.inputs.candles)
+        """Mentioned coins, one row each, written once: exchange selection reads it twice."""
+        return silver.coin_universe(self.silver, self.inputs.candles).checkpoint()
 
     @cached_property
     def selected(self) -> DataFrame:
