@@ -38,8 +38,9 @@ def exact_groups(docs: DataFrame, max_slots: int = MAX_SLOTS) -> DataFrame:
                                              F.lit(1).cast("long").alias("group_size"),
                                              F.lit(True).alias("kept"), "text_sha256")
     rest = marked.where("maybe")
-    groups = rest.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
-                                             F.count(F.lit(1)).alias("group_size"))
+    # Written, so that the join deals out both sides anew and can split the rows of a common text.
+    groups = written(rest.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
+                                                     F.count(F.lit(1)).alias("group_size")), "text-groups")
     return alone.union(rest.join(groups, "text_sha256").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256"))

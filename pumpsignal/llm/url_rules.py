@@ -84,7 +84,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted_word
                                      | (F.col("listed").isNull() & unwanted)).alias("blocked"))
     mined = written(mine_rules(labelled, min_support, min_confidence), "mined-url-rules")
     open_sets = seen.where("listed is null").select("words").distinct()
-    blocked = fitting_sets(open_sets, mined).select(F.col("words").alias("_words"), F.lit("block").alias("_mined"))
+    # Written, so that the join deals out both sides anew and can split the pages of a common host.
+    blocked = written(fitting_sets(open_sets, mined), "blocked-word-sets") \
+        .select(F.col("words").alias("_words"), F.lit("block").alias("_mined"))
     return seen.join(blocked, F.col("words") == F.col("_words"), "left") \
         .select("page_id", "host", "path", F.col("listed.rule").alias("rule"),
                 F.coalesce("listed.verdict", "_mined", F.lit("allow")).alias("verdict"))
