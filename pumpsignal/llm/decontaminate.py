@@ -71,11 +71,13 @@ def _hits(doc_words: DataFrame, anchors: DataFrame) -> DataFrame:
                       F.reverse(F.slice("item", F.col("at") - back + 1, back)))
     right = _equal_run(F.slice("words", F.col("pos") + 2, F.size("item")),
                        F.slice("item", F.col("at") + 2, F.size("item")))
+    # No filter here: Spark would move it into the join, which then could not be compiled and would copy all
+    # words of a document for each of them.
+    hit = (F.col("need") > 0) & (F.col("left") + F.col("right") + 1 >= F.col("need"))
     return found.withColumns({"left": left, "right": right}) \
-        .where((F.col("need") == 0) | (F.col("left") + F.col("right") + 1 >= F.col("need"))) \
-        .select("row", "doc_id", "n_words", "item_id",
-                F.when(F.col("need") > 0, F.struct((F.col("pos") - F.col("left")).alias("first"),
-                                                   (F.col("pos") + F.col("right")).alias("last"))).alias("run"))
+        .select("row", "doc_id", "n_words", F.when(hit, F.col("item_id")).alias("item_id"),
+                F.when(hit, F.struct((F.col("pos") - F.col("left")).alias("first"),
+                                     (F.col("pos") + F.col("right")).alias("last"))).alias("run"))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
