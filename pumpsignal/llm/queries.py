@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +45,7 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ids of all documents to token files and describe what is read back: place, count and checksum."""
     path = run_folder(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), path, end_id=0)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [token_files.ids_crc32(ids) for ids in batch["ids"].to_pylist()]
-            yield pa.record_batch([*batch.columns[:3], pa.array(sums, pa.int64())],
-                                  ["doc_id", "start", "n_tokens", "ids_crc32"])
-    return token_files.read_token_files(spark, path) \
-        .mapInArrow(describe, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_files.read_token_files(spark, path, checksums=True)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

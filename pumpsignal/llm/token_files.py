@@ -115,6 +115,7 @@ def _tokenize(path: str, end_id: int):
 
 def _count(kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer.cache_clear()  # a worker process goes on from task to task; the pieces it remembers are not needed again
         total = np.zeros(0, np.int64)
         for batch in batches:
             found = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind))
@@ -193,10 +194,15 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         .write.option("compression", "none").parquet(f"{path}/blocks")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of token files: doc_id, start (ids of all documents before it), n_tokens, ids (unsigned 32-bit)."""
+def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
+    """Documents of token files: doc_id, start (ids of all documents before it), n_tokens, ids.
+
+    ``ids`` are little-endian unsigned 32-bit integers; with ``checksums`` there is their
+    unsigned CRC-32 ``ids_crc32`` in their place.
+    """
     book = spark.read.parquet(f"{path}/codebook").orderBy("id").toPandas()
     code = Code(book["id"].to_numpy(np.int64), book["bits"].to_numpy(np.int64))
+    name = "ids_crc32" if checksums else "ids"
     blocks = spark.read.parquet(f"{path}/blocks")
     starts, total = {}, 0
     for part, n in blocks.groupBy("part").agg(F.sum("block_tokens")).orderBy("part").collect():  # a row for each file
@@ -212,13 +218,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = code.decode(row["bits"], np.frombuffer(row["marks"], "<i8"), sizes)
                 end = np.cumsum(n)
                 first = starts[row["part"]] + row["before"]
-                yield pa.record_batch({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": pa.array(end - n + first, pa.int64()),
-                    "n_tokens": pa.array(n, pa.int64()),
-                    "ids": pa.array([ids[e - k:e].astype("<u4").tobytes() for e, k in zip(end, n)], pa.binary())})
-    return blocks.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
-
-
-def ids_crc32(ids: bytes) -> int:
-    """Unsigned CRC-32 of ids written as little-endian unsigned 32-bit integers."""
-    return zlib.crc32(ids)
+                docs = [ids[e - k:e].astype("<u4").tobytes() for e, k in zip(end, n)]
+                last = pa.array([zlib.crc32(d) for d in docs], pa.int64()) if checksums else pa.array(docs, pa.binary())
+                yield pa.record_batch([pa.array(row["doc_ids"], pa.int64()), pa.array(end - n + first, pa.int64()),
+                                       pa.array(n, pa.int64()), last], ["doc_id", "start", "n_tokens", name])
+    return blocks.mapInArrow(run, f"doc_id long, start long, n_tokens long, {name} {'long' if checksums else 'binary'}")

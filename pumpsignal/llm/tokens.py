@@ -36,13 +36,18 @@ def _byte_letters() -> dict[int, str]:
 _BYTE_LETTERS = _byte_letters()
 
 
+class _Uncertain(Exception):
+    """A text cannot be cut at its spaces."""
+
+
 class CachedTokenizer:
     """Token ids of whole texts, equal to ``Tokenizer.encode(text, add_special_tokens=False).ids``.
 
-    ``keep`` bounds the pieces remembered; beyond it the memory starts afresh.
+    ``keep`` bounds the pieces remembered for good.  Those met first are the frequent ones;
+    later ones are remembered for a while.
     """
 
-    def __init__(self, path: str, keep: int = 800_000):
+    def __init__(self, path: str, keep: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         with open(path, encoding="utf-8") as f:
@@ -53,7 +58,7 @@ class CachedTokenizer:
         self.dropped = "Lowercase" in lower and '"Removed"' in split
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.type = np.dtype(self.code)
-        self.keep, self.known = keep, {}
+        self.keep, self.known, self.recent = keep, {}, {}
 
     def _pieces(self, text: str) -> list[str] | None:
         """The text cut at certain borders; None if it must be read as a whole."""
@@ -80,35 +85,42 @@ class CachedTokenizer:
         if self.dropped:
             piece = piece.lower()
         for part in _PARTS.findall(piece):
-            found = self.known.get(part)
+            found = self.known.get(part) or self.recent.get(part)
             if found is None:
                 if _WORD.fullmatch(part):
                     letters = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
                     found = array(self.code, [t.id for t in self.model.tokenize(letters)]).tobytes()
                 else:
                     found = self._whole(part)
-                self.known[part] = found
+                (self.known if len(self.known) < self.keep else self.recent)[part] = found
             ids.append(found)
         return b"".join(ids)
 
+    def _new(self, piece: str) -> bytes:
+        """Ids of a piece that is not among the known ones, which it joins while there is room."""
+        found = self.recent.get(piece)
+        if found is None:
+            if piece[:1] == " " and (len(piece) == 1 or piece[1].isspace()):
+                raise _Uncertain  # part of a longer run of white space
+            found = self._learn(piece)
+            if len(self.known) < self.keep:
+                self.known[piece] = found
+            else:
+                if len(self.recent) > self.keep // 8:
+                    self.recent.clear()
+                self.recent[piece] = found
+        return found
+
     def encode_bytes(self, text: str) -> bytes:
         """Ids as unsigned integers of ``self.type``."""
         pieces = self._pieces(text)
         if pieces is None:
             return self._whole(text)
-        known = self.known
+        known, new = self.known.get, self._new
         try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            pass
-        if len(known) > self.keep:
-            known.clear()
-        for piece in pieces:
-            if piece not in known:
-                if piece[:1] == " " and (len(piece) == 1 or piece[1].isspace()):
-                    return self._whole(text)  # a longer run of white space: never remembered, so always seen here
-                known[piece] = self._learn(piece)
-        return b"".join(map(known.__getitem__, pieces))
+            return b"".join([known(p) or new(p) for p in pieces])
+        except _Uncertain:
+            return self._whole(text)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of one text; NULL and empty texts have none."""
