@@ -187,8 +187,13 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     spark = docs.sparkSession
     spark.createDataFrame(list(zip(seen.tolist(), lengths.tolist())), "id long, bits long").coalesce(1) \
         .write.parquet(f"{path}/codebook")
+    # Ranges of doc_id from the ids table: repartitionByRange would encode everything twice, once to sample it.
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    borders = sorted(set(ids.approxQuantile("doc_id", [i / files for i in range(1, files)], 0.2 / files)))
+    borders = F.lit([int(b) for b in borders]).cast("array<long>")
+    part = F.size(F.filter(borders, lambda b: b < F.col("doc_id")))
     ids.mapInArrow(_encode(Code(seen, lengths), kind), "doc_id long, n_tokens long, bits binary, marks binary") \
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "bits") \
+        .repartitionById(files, part).sortWithinPartitions("doc_id", "bits") \
         .mapInArrow(_blocks, "part int, doc_ids array<long>, n_tokens array<long>, block_tokens long, marks binary, "
                              "bits binary, before long") \
         .write.option("compression", "none").parquet(f"{path}/blocks")
