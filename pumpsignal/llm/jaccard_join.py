@@ -6,10 +6,11 @@ cut into groups of parts; since k differences cannot spoil all groups, in one of
 sets agree on enough parts, and every choice of that many parts is a signature.  So each
 pair over the threshold shares one.
 
-Documents with equal sets are one node, however many there are.  Nodes that share a
-signature are brought together, directly or through others, into a bundle, and the exact
-similarity is taken within bundles.  A large bundle is cut into blocks, and each pair of
-blocks is a task of its own.  Links leave such a task as a spanning forest, never as all pairs.
+Documents with equal sets are one node, however many there are.  The smallest node of a
+signature leads all that have it.  The exact similarity is taken among the followers of
+each leader: any two nodes that share a signature share its leader.  Many followers are cut
+into blocks, and each pair of blocks is compared by itself.  Links leave a comparison as a
+spanning forest, never as all pairs.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ from pumpsignal.llm.bloom import key_filter, without_keys
 from pumpsignal.llm.common import written
 from pumpsignal.llm.components import components
 
-#: Nodes, and shingles of all nodes, that a block of a bundle has at most on average.
+#: Nodes, and shingles of all nodes, that a block has at most on average.
 BLOCK_NODES, BLOCK_SHINGLES = 1000, 2_000_000
-_CHUNK = 1_000_000
+_REMEMBERED = 1_000_000  # nodes a task knows to have given
 _GROWTH = 1.6  # of band sizes
 
 
@@ -139,36 +140,23 @@ def _sets(size: int):
 
 
 def _signature_rows(size: int, signatures: Signatures):
-    """(signature, node) rows.  Within a chunk each signature is given once: nodes that share it are paired at once."""
-    def combined(keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(keys, kind="stable")
-        keys, nodes = keys[order], nodes[order]
-        first = np.concatenate([[True], keys[1:] != keys[:-1]])
-        leader = nodes[np.flatnonzero(first)[np.cumsum(first) - 1]]
-        pairs = np.unique(np.stack([nodes, leader], axis=1)[nodes != leader], axis=0)
-        link = _mix(_mix(pairs[:, 0].view(np.uint64)) + pairs[:, 1].view(np.uint64)) if len(pairs) else keys[:0]
-        return pa.record_batch({
-            "signature": pa.array(np.concatenate([keys[first], link, link]).view(np.int64)),
-            "node": pa.array(np.concatenate([nodes[first], pairs[:, 0], pairs[:, 1]]))})
-
+    """(signature, node) rows, those of an equal set once within a task's chunk."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, keys, nodes, held = set(), [], [], 0
+        seen = set()
         for batch in batches:
+            keys, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for text in batch["text"].to_pylist():
                 features = shingles(text, size)
                 node = node_of(features)
                 if not len(features) or node in seen:
                     continue
                 seen.add(node)
-                found = signatures.of(features)
-                keys.append(found)
-                nodes.append(np.full(len(found), node, np.int64))
-                held += len(found)
-                if held > _CHUNK:
-                    yield combined(np.concatenate(keys), np.concatenate(nodes))
-                    seen, keys, nodes, held = set(), [], [], 0
-        if held:
-            yield combined(np.concatenate(keys), np.concatenate(nodes))
+                keys.append(signatures.of(features))
+                nodes.append(np.full(len(keys[-1]), node, np.int64))
+            yield pa.record_batch({"signature": pa.array(np.concatenate(keys).view(np.int64)),
+                                   "node": pa.array(np.concatenate(nodes))})
+            if len(seen) > _REMEMBERED:
+                seen.clear()
     return run
 
 
@@ -205,7 +193,7 @@ def linked_groups(sets: list[np.ndarray], part: int, whole: int) -> np.ndarray:
 
 
 def _compare(size: int, part: int, whole: int):
-    """Links within each (bundle, left, right) of the sorted input, as rows from a node to the first of its group."""
+    """Links within each (leader, left, right) of the sorted input, as rows from a node to the first of its group."""
     def links(rows: dict[int, np.ndarray]) -> tuple[list, list]:
         nodes = list(rows)
         group = linked_groups(list(rows.values()), part, whole)
@@ -215,7 +203,7 @@ def _compare(size: int, part: int, whole: int):
         cell, rows = None, {}
         for batch in batches:
             a, b = [], []
-            for *key, node, text in zip(*(batch[c].to_pylist() for c in ("bundle", "left", "right", "node", "text"))):
+            for *key, node, text in zip(*(batch[c].to_pylist() for c in ("leader", "left", "right", "node", "text"))):
                 if key != cell:
                     if len(rows) > 1:
                         found = links(rows)
@@ -231,16 +219,16 @@ def _compare(size: int, part: int, whole: int):
     return run
 
 
-def _cells(bundles: DataFrame, nodes: DataFrame) -> DataFrame:
-    """node, doc_id and the (bundle, left, right) in which the node is compared."""
-    members = written(bundles.withColumnRenamed("component", "bundle").join(nodes, "node"), "bundles")
-    blocks = members.groupBy("bundle").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+def _cells(near: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node, doc_id and, for each leader that the node follows, its own block and the blocks it is compared with."""
+    members = written(near.union(near.select("leader", "leader").distinct()).join(nodes, "node"), "followers")
+    blocks = written(members.groupBy("leader").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "blocks")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))) \
         .otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    return members.join(blocks, "bundle").withColumn("own", own) \
-        .select("node", "doc_id", "bundle", "own", others.alias("others"))
+    return members.join(blocks, "leader").withColumn("own", own) \
+        .select("node", "doc_id", "leader", "own", others.alias("others"))
 
 
 def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
@@ -258,15 +246,16 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
                     .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "shingle-nodes")
 
     rows = docs.select("text").mapInArrow(_signature_rows(shingle, Signatures(part, whole)), "signature long, node long")
-    near = rows.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("signature")).alias("b")).where("a != b")
-    cells = written(_cells(components(near), nodes), "comparisons")
+    near = rows.select("node", F.min("node").over(Window.partitionBy("signature")).alias("leader")) \
+        .where("node != leader").distinct()
+    cells = written(_cells(written(near, "near"), nodes), "comparisons")
 
     name = "_maybe"
-    wanted = key_filter(cells, "doc_id").mark(docs, F.col("doc_id"), name).where(name).drop(name)
+    wanted = key_filter(cells.select("doc_id").distinct(), "doc_id").mark(docs, F.col("doc_id"), name).where(name).drop(name)
     texts = wanted.join(cells.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").eqNullSafe(F.col("_doc"))) \
-        .select("node", "text", "bundle", "own", F.explode("others").alias("other"))
-    compared = texts.select("bundle", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
-                            "node", "text").repartition("bundle", "left", "right").sortWithinPartitions("bundle", "left", "right")
+        .select("node", "text", "leader", "own", F.explode("others").alias("other"))
+    compared = texts.select("leader", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
+                            "node", "text").repartition("leader", "left", "right").sortWithinPartitions("leader", "left", "right")
     links = components(compared.mapInArrow(_compare(shingle, part, whole), "a long, b long"))
 
     linked = links.join(nodes, "node")
