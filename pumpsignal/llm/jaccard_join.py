@@ -102,7 +102,7 @@ class Signatures:
         if differ <= 5:
             groups, parts, left_out, agree = 1, differ + 2, differ, 1
         else:
-            parts, left_out, agree = 2, 1, 2 + differ // 32
+            parts, left_out, agree = 3, 1, 2 + differ // 32
             groups = differ // 2 + agree
         cells = groups * parts
         return groups, parts, left_out, agree, np.array([(i << 64) // cells for i in range(1, cells)], np.uint64)
