@@ -1,9 +1,9 @@
 """Find secrets in texts: by fixed patterns, and by how random a string looks.
 
-Two character Markov models are trained from labelled samples: strings known to be random
-(values that the patterns found, and drawn keys of the usual alphabets) and ordinary
-words and identifiers.  A long string in which the random model is likelier by a margin
-for each character is reported too.  The margin lies above that of every ordinary string
+Character Markov models are trained from labelled samples: strings known to be random
+(values that the patterns found, and drawn keys, a model for each usual alphabet) and
+ordinary words and identifiers.  A long string in which a random model is likelier by a
+margin for each character is reported too.  The margin lies above that of every ordinary string
 of the sample.
 """
 
@@ -55,20 +55,27 @@ class RandomStrings:
     """Log-likelihood ratio of random to ordinary, for each character of a string."""
 
     def __init__(self, random: list[str], ordinary: list[str], margin: float = 0.3, seed: int = 11):
-        rng = np.random.default_rng(seed)
-        drawn = ["".join(rng.choice(list(a), 40)) for a in _ALPHABETS for _ in range(1000)]
-        logs = []
-        for strings in (random + drawn, ordinary):
-            table = _pairs(strings).reshape(128, 128) + 0.5
-            table[0] = table[:, 0] = 1  # where strings begin and end says nothing
-            logs.append(np.log(table / table.sum(axis=1, keepdims=True)))
-        self.ratio = (logs[0] - logs[1]).ravel()
+        rng, rest = np.random.default_rng(seed), random
+        expected = self._logs(ordinary)
+        ratios = []
+        for alphabet in _ALPHABETS:  # one model each: a mixture would find every single kind unlikely
+            own = [s for s in rest if set(s) <= set(alphabet)]
+            rest = [s for s in rest if not set(s) <= set(alphabet)]
+            ratios.append(self._logs(own + ["".join(rng.choice(list(alphabet), 40)) for _ in range(1000)]) - expected)
+        self.ratios = np.array(ratios)
         usual = [self.score(s) for s in ordinary if _STRING.fullmatch(s)]
         self.least = max([0.0, *usual]) + margin
 
+    @staticmethod
+    def _logs(strings: list[str]) -> np.ndarray:
+        """Log probability of each character after each other."""
+        table = _pairs(strings).reshape(128, 128) + 0.5
+        table[0] = table[:, 0] = 0.5  # where strings begin and end says nothing
+        return np.log(table / table.sum(axis=1, keepdims=True)).ravel()
+
     def score(self, string: str) -> float:
         codes = np.frombuffer(string.encode("ascii"), np.uint8).astype(np.int64)
-        return float(self.ratio[codes[:-1] * 128 + codes[1:]].mean()) if len(codes) > 1 else 0.0
+        return float(self.ratios[:, codes[:-1] * 128 + codes[1:]].mean(axis=1).max()) if len(codes) > 1 else 0.0
 
     def spans(self, text: str, taken: list[Span]) -> list[Span]:
         """Random-looking strings of 20 characters or more outside the spans in ``taken``."""
