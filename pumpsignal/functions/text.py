@@ -45,7 +45,7 @@ def _fold_table() -> tuple[str, str]:
     for cp in (0x3000, 0x00A0, 0x1680, 0x2028, 0x2029, 0x202F, 0x205F, 0x0085, *range(0x2000, 0x200B)):
         src.append(chr(cp))
         dst.append(" ")
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():

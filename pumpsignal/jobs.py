@@ -15,7 +15,7 @@ from pumpsignal import schemas
 from pumpsignal.chain import Chain
 from pumpsignal.constants import HEADS
 from pumpsignal.functions import text as T
-from pumpsignal.operators.keyed import create_if_absent, insert_if_absent, read_table, upsert
+from pumpsignal.operators.keyed import create_if_absent, insert_if_absent, read_table, rewrite_rows, upsert
 from pumpsignal.plans import (anomaly, classifier, evaluate, forecast, fused, labels, market, ocr, reports,
                               risk, sequences, silver, social)
 from pumpsignal.session import run_folder
@@ -213,8 +213,8 @@ def attach_labels_silver(spark, base):
     path = f"{run_folder(spark, 'silver')}/telegram_silver"
     silver.write_silver(spark, path, c.silver)
     stored = labels.add_label_columns(spark.read.parquet(path).drop("day"))
-    filled = labels.attach_labels(stored, c.merged_labels, c.scored).checkpoint()
-    filled.write.mode("overwrite").parquet(path)
+    filled = labels.attach_labels(stored, c.merged_labels, c.scored)
+    rewrite_rows(path, filled, ["channel", "message_id"], "message_ts")
     return spark.read.parquet(path).select("channel", "message_id", "message_ts", "merged_text", "detected_coins",
                                            "has_image", "gpt_label", "gpt_reason", "bert_probs", "bert_entropy",
                                            "bert_label")

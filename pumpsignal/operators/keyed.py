@@ -110,6 +110,15 @@ def insert_if_absent(spark: SparkSession, path: str, rows: DataFrame, key: Seque
     return read_table(spark, path, schema)
 
 
+def rewrite_rows(path: str, rows: DataFrame, key: Sequence[str], time_col: str) -> None:
+    """Write changed ``rows`` back over the days they belong to, in the layout later inserts expect.
+
+    ``rows`` must hold every stored row of those days.
+    """
+    _cluster_by_day(_with_day(rows, time_col), key).checkpoint() \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+
+
 def update_matched(stored: DataFrame, rows: DataFrame, key: Sequence[str],
                    columns: Sequence[str], flag: str = "patched") -> DataFrame:
     """Overwrite ``columns`` of stored rows that have a match in ``rows``; never inserts."""

@@ -53,7 +53,7 @@ def _steps(spark: SparkSession, inputs: Inputs, read: Callable[[str], DataFrame]
         ("market_features_hourly", lambda: market.market_features(read("market_hourly_bars")), []),
         ("market_gold_hourly", market_gold, []),
         ("fused_gold", lambda: fused.fused_panel(read("market_gold_hourly"), read("social_gold_hourly")), []),
-        ("risk_gold", lambda: risk.stand_in_risk(read("fused_gold")).drop("created_at"), []),
+        ("risk_gold", lambda: risk.stand_in_risk(read("fused_gold")), []),
         ("risk_boosted", boosted, []),
         ("fusion_gold", lambda: risk.linear_fusion(read("risk_boosted"), read("fused_gold")), []),
         ("pump_risk_gold", pump, []),

@@ -9,8 +9,8 @@ from pumpsignal import schemas
 
 
 def parse_time(text: Column) -> Column:
-    """ISO-8601 text to a UTC timestamp; a time without offset is UTC; NULL when it does not parse."""
-    return F.try_to_timestamp(text)
+    """ISO-8601 text to a UTC timestamp; a time without offset is UTC; NULL when it does not parse or has no date."""
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(text))
 
 
 def read_message_jsonl(spark, path: str, strict: bool = True) -> DataFrame:

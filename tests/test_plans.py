@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from pumpsignal import schemas
 from pumpsignal.constants import FEATURES, HEADS
+from pumpsignal.functions.text import fold_to_ascii
 from pumpsignal.operators.asof import asof_backward
-from pumpsignal.operators.keyed import insert_if_absent, upsert
+from pumpsignal.operators.keyed import insert_if_absent, rewrite_rows, upsert
 from pumpsignal.operators.ordering import average_rank, global_row_number
 from pumpsignal.plans import anomaly, fused, labels, market, risk, sequences, silver, social
 from pumpsignal.session import run_folder
+from pumpsignal.sources.messages import parse_time
 
 T0 = dt.datetime(2024, 5, 1)
 
@@ -251,3 +253,25 @@ def test_forest_hash_cut_keeps_the_exact_sample(spark):
     full = nodes(None)
     assert nodes(2.0) == full
     assert nodes(1.0) == full
+
+
+def test_inserts_after_a_rewrite_keep_all_rows(spark):
+    """Attaching labels rewrites stored rows; a later insert must leave rows and labels in place."""
+    path = f"{run_folder(spark, 'rewrite')}/rows"
+    schema = spark.createDataFrame([], "k long, at timestamp, label string").schema
+    old = spark.createDataFrame([(1, dt.datetime(2024, 5, 1), None), (2, dt.datetime(2024, 5, 2), None)], schema)
+    stored = insert_if_absent(spark, path, old, ["k"], schema, "at")
+    rewrite_rows(path, stored.withColumn("label", F.lit("noise")), ["k"], "at")
+    new = spark.createDataFrame([(2, dt.datetime(2024, 5, 2), None), (3, dt.datetime(2024, 5, 2), None)], schema)
+    after = insert_if_absent(spark, path, new, ["k"], schema, "at")
+    assert sorted((r.k, r.label) for r in after.collect()) == [(1, "noise"), (2, "noise"), (3, None)]
+
+
+def test_times_need_a_date(spark):
+    rows = spark.createDataFrame([("12:30",), ("2024-05-01T12:30:00",), ("x",)], "t string").select(parse_time(F.col("t")))
+    assert [r[0] is None for r in rows.collect()] == [True, False, True]
+
+
+def test_fold_covers_vietnamese_letters(spark):
+    row = spark.createDataFrame([("Vi\u1ec7t",)], "t string").select(fold_to_ascii(F.col("t"))).first()
+    assert row[0] == "Viet"
