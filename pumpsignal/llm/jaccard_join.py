@@ -171,8 +171,9 @@ def linked_groups(sets: list[np.ndarray], part: int, whole: int) -> np.ndarray:
     order = np.argsort(feature, kind="stable")
     owner, feature = owner[order], feature[order]
     common = np.zeros((n, n), np.float32)
-    width = max(64, (1 << 22) // n)
-    for start in range(0, int(shared.sum()), width):
+    n_shared = int(shared.sum())
+    width = max(1, min(n_shared, max(64, (1 << 22) // n)))
+    for start in range(0, n_shared, width):
         a, b = np.searchsorted(feature, [start, start + width])
         table = np.zeros((n, width), np.float32)
         table[owner[a:b], feature[a:b] - start] = 1
