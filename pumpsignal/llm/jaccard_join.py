@@ -9,8 +9,9 @@ pair over the threshold shares one.
 Documents with equal sets are one node, however many there are.  The smallest node of a
 signature leads all that have it.  The exact similarity is taken among the followers of
 each leader: any two nodes that share a signature share its leader.  Many followers are cut
-into blocks, and each pair of blocks is compared by itself.  Links leave a comparison as a
-spanning forest, never as all pairs.
+into blocks, and each pair of blocks is compared by itself.  Before any text is sent there,
+counts of shingles by hash range rule out the nodes that cannot link to another.  Links
+leave a comparison as a spanning forest, never as all pairs.
 """
 
 from __future__ import annotations
@@ -76,6 +77,12 @@ def node_of(features: np.ndarray) -> int:
     return int(_mix(total).view(np.int64)[0])
 
 
+def range_counts(features: np.ndarray) -> bytes:
+    """How many hashes lie in each of 256 equal ranges, one byte each; 255 stands for more as well."""
+    counts = np.bincount((features >> np.uint64(56)).astype(np.int64), minlength=256)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 class Signatures:
     """PartEnum signatures for the threshold ``part / whole``."""
 
@@ -135,7 +142,8 @@ def _sets(size: int):
             sets = [shingles(t, size) for t in batch["text"].to_pylist()]
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "node": pa.array([node_of(s) if len(s) else None for s in sets], pa.int64())})
+                "node": pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
+                "counts": pa.array([range_counts(s) if len(s) else None for s in sets], pa.binary())})
     return run
 
 
@@ -193,6 +201,52 @@ def linked_groups(sets: list[np.ndarray], part: int, whole: int) -> np.ndarray:
     return group
 
 
+def may_link(sizes: np.ndarray, counts: np.ndarray, part: int, whole: int) -> np.ndarray:
+    """Which sets could have a similarity of ``part / whole`` to another, judged by their ``range_counts``.
+
+    Two sets share at most the smaller count of each range, so no similar pair is lost.
+    """
+    full = (counts == 255).any(axis=1)
+    able = np.zeros(len(sizes), bool)
+    for i in range(len(sizes)):
+        if not able[i]:
+            common = np.minimum(counts[i], counts).sum(axis=1, dtype=np.int64)
+            fits = (whole * common >= part * (sizes[i] + sizes - common)) | full | full[i]
+            fits[i] = False
+            if fits.any():
+                able |= fits
+                able[i] = True
+    return able
+
+
+def _may_link(part: int, whole: int):
+    """The rows of the sorted input that could link to another of their (leader, left, right)."""
+    def kept(rows: list) -> list:
+        if len(rows) < 2:
+            return []
+        counts = np.frombuffer(b"".join(r[-1] for r in rows), np.uint8).reshape(len(rows), -1)
+        able = may_link(np.array([r[-2] for r in rows]), counts, part, whole)
+        return [r[:5] for r, a in zip(rows, able) if a]
+
+    def batch_of(rows: list) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(
+            (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))], ["leader", "left", "right", "node", "doc_id"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, rows = None, []
+        for batch in batches:
+            out = []
+            for row in zip(*(batch[c].to_pylist() for c in (
+                    "leader", "left", "right", "node", "doc_id", "n_shingles", "counts"))):
+                if row[:3] != cell:
+                    out += kept(rows)
+                    cell, rows = row[:3], []
+                rows.append(row)
+            yield batch_of(out)
+        yield batch_of(kept(rows))
+    return run
+
+
 def _compare(size: int, part: int, whole: int):
     """Links within each (leader, left, right) of the sorted input, as rows from a node to the first of its group."""
     def links(rows: dict[int, np.ndarray]) -> tuple[list, list]:
@@ -221,7 +275,7 @@ def _compare(size: int, part: int, whole: int):
 
 
 def _cells(near: DataFrame, nodes: DataFrame) -> DataFrame:
-    """node, doc_id and, for each leader that the node follows, its own block and the blocks it is compared with."""
+    """A row of ``nodes`` for each pair of blocks (left, right) that it is compared in, under each leader it follows."""
     members = written(near.union(near.select("leader", "leader").distinct()).join(nodes, "node"), "followers")
     blocks = written(members.groupBy("leader").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "blocks")
@@ -229,7 +283,13 @@ def _cells(near: DataFrame, nodes: DataFrame) -> DataFrame:
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))) \
         .otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
     return members.join(blocks, "leader").withColumn("own", own) \
-        .select("node", "doc_id", "leader", "own", others.alias("others"))
+        .select("*", F.explode(others).alias("other")) \
+        .select("leader", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
+                "node", "doc_id", "n_shingles", "counts")
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("leader", "left", "right").sortWithinPartitions("leader", "left", "right")
 
 
 def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
@@ -242,21 +302,22 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
     """
     part, whole = similarity
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = written(docs.mapInArrow(_sets(shingle), "doc_id long, n_shingles long, node long"), "shingle-sets")
+    sets = written(docs.mapInArrow(_sets(shingle), "doc_id long, n_shingles long, node long, counts binary"),
+                   "shingle-sets")
     nodes = written(sets.where("node is not null").groupBy("node")
-                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "shingle-nodes")
+                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                         F.first("counts").alias("counts")), "shingle-nodes")
 
     rows = docs.select("text").mapInArrow(_signature_rows(shingle, Signatures(part, whole)), "signature long, node long")
     near = rows.select("node", F.min("node").over(Window.partitionBy("signature")).alias("leader")) \
         .where("node != leader").distinct()
-    cells = written(_cells(written(near, "near"), nodes), "comparisons")
+    cells = written(_by_cell(_cells(written(near, "near"), nodes)).mapInArrow(
+        _may_link(part, whole), "leader long, left int, right int, node long, doc_id long"), "comparisons")
 
     name = "_maybe"
     wanted = key_filter(cells.select("doc_id").distinct(), "doc_id").mark(docs, F.col("doc_id"), name).where(name).drop(name)
-    texts = wanted.join(cells.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").eqNullSafe(F.col("_doc"))) \
-        .select("node", "text", "leader", "own", F.explode("others").alias("other"))
-    compared = texts.select("leader", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
-                            "node", "text").repartition("leader", "left", "right").sortWithinPartitions("leader", "left", "right")
+    compared = _by_cell(wanted.join(cells.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").eqNullSafe(F.col("_doc")))
+                        .select("leader", "left", "right", "node", "text"))
     links = components(compared.mapInArrow(_compare(shingle, part, whole), "a long, b long"))
 
     linked = links.join(nodes, "node")
