@@ -83,10 +83,9 @@ def load_message_bronze(spark, base):
 
 
 def build_telegram_silver(spark, base):
-    """Silver rows inserted for absent keys only; a second insert adds nothing."""
+    """Silver rows inserted for absent keys only."""
     c = _chain(spark, base)
     path = f"{run_folder(spark, 'silver')}/telegram_silver"
-    silver.write_silver(spark, path, c.silver)
     return silver.write_silver(spark, path, c.silver)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +13,6 @@ from pumpsignal.functions.ids import path_message_key
 from pumpsignal.functions.text import normalize_text, strip_text, text_tokens
 from pumpsignal.operators.keyed import insert_if_absent
 
-# Symbol lists up to this size are shipped inside the plan as a literal; larger ones are joined.
-SYMBOL_LITERAL_LIMIT = 20_000
-
 ENGINE_ORDER = {"engine1": 0, "engine2": 1}
 
 
@@ -48,34 +48,35 @@ def scan_images(images: DataFrame, log: DataFrame) -> DataFrame:
 
 def detect_coins(df: DataFrame, text_col: str, symbols: DataFrame, out: str = "detected_coins",
                  key: list[str] | None = None) -> DataFrame:
-    """Add the sorted distinct known symbols that are tokens of normalize_text(text), upper-cased.
+    """Add the sorted distinct known symbols that are tokens of normalize_text(text).
 
-    A bounded symbol list (at most the limit rows are fetched to check) becomes a literal array and the
-    match is an array intersection inside the scan stage, with no shuffle.  A
-    larger list is matched by exploding tokens and joining on the symbol.
+    ``key`` names the columns that tell the rows of ``df`` apart (the text itself if left out).
+    Only keys and tokens meet the symbols, and only the matches are grouped, so no text is copied.
     """
-    symbol_list = symbols.select(F.upper("symbol").alias("symbol")).where("symbol IS NOT NULL").distinct()
-    probe = [r[0] for r in symbol_list.limit(SYMBOL_LITERAL_LIMIT + 1).collect()]
-    tokens = text_tokens(normalize_text(F.col(text_col)))
-    if len(probe) <= SYMBOL_LITERAL_LIMIT:
-        values = sorted(probe)
-        lit = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
-        found = F.array_sort(F.array_intersect(F.coalesce(tokens, F.array().cast("array<string>")), lit))
-        return df.withColumn(out, found)
     key = key or [text_col]
-    toks = df.select(*key, F.explode(F.array_distinct(tokens)).alias("symbol"))
-    hits = toks.join(symbol_list, "symbol").groupBy(*key) \
-        .agg(F.array_sort(F.collect_set("symbol")).alias(out))
-    return df.join(hits, key, "left").withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>")))
+    known = symbols.select("symbol").where("symbol IS NOT NULL").distinct()
+    tokens = F.array_distinct(text_tokens(normalize_text(F.col(text_col))))
+    hits = df.select(*[F.col(k).alias(f"_key_{k}") for k in key], F.explode(tokens).alias("symbol")) \
+        .join(known, "symbol").groupBy(*[f"_key_{k}" for k in key]) \
+        .agg(F.array_sort(F.collect_list("symbol")).alias(out))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key])
+    return df.join(hits, same, "left") \
+        .select(*df.columns, F.coalesce(F.col(out), F.array().cast("array<string>")).alias(out))
 
 
 def build_silver(bronze: DataFrame, images: DataFrame, fragments: DataFrame,
                  symbols: DataFrame) -> DataFrame:
-    """clean_text, ocr_text, merged_text, detected_coins and has_image per bronze message."""
+    """clean_text, ocr_text, merged_text, detected_coins and has_image per bronze message.
+
+    Most messages have no image.  Each of them gets a path of its own that no file can have, so
+    that the joins spread them over all tasks instead of sending every NULL to one.
+    """
     ocr = merge_ocr_fragments(fragments).withColumnRenamed("image_path", "_ocr_path")
     files = images.select(F.col("path").alias("_file_path")).distinct()
-    df = bronze.join(ocr, bronze["image_path"] == ocr["_ocr_path"], "left") \
-        .join(files, bronze["image_path"] == files["_file_path"], "left")
+    no_path = F.concat(F.lit("\0"), F.xxhash64("channel", "message_id").cast("string"))
+    df = bronze.withColumn("_path", F.coalesce("image_path", no_path)) \
+        .join(ocr, F.col("_path") == F.col("_ocr_path"), "left") \
+        .join(files, F.col("_path") == F.col("_file_path"), "left")
     clean = F.coalesce(strip_text(F.col("raw_text")), F.lit(""))
     ocr_text = F.coalesce(F.col("ocr_text"), F.lit(""))
     df = df.select("channel", "message_id", "message_ts", clean.alias("clean_text"),

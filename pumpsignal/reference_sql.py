@@ -51,7 +51,7 @@ def _normalized(col: str) -> str:
 
 def _coins(col: str) -> str:
     return (f"list_sort(list_distinct(list_intersect(string_split(upper({_normalized(col)}), ' '), "
-            f"(SELECT coalesce(list(DISTINCT upper(symbol)), []) FROM coin_symbols WHERE symbol IS NOT NULL))))")
+            f"(SELECT coalesce(list(DISTINCT symbol), []) FROM coin_symbols WHERE symbol IS NOT NULL))))")
 
 
 def _bronze(name: str = "bronze", where: str = "TRUE") -> str:

@@ -275,3 +275,12 @@ def test_times_need_a_date(spark):
 def test_fold_covers_vietnamese_letters(spark):
     row = spark.createDataFrame([("Vi\u1ec7t",)], "t string").select(fold_to_ascii(F.col("t"))).first()
     assert row[0] == "Viet"
+
+
+def test_detect_coins_matches_symbols_as_written_and_keeps_every_row(spark):
+    rows = spark.createDataFrame([(None, 1, "BUY BTC AND ETH THEN BTC NOW"), ("a", 2, "nothing here"), ("a", 3, None)],
+                                 "channel string, message_id long, text string")
+    symbols = spark.createDataFrame([("BTC",), ("BTC",), ("ETH",), ("now",), (None,)], "symbol string")
+    got = {r.message_id: r.coins for r in
+           silver.detect_coins(rows, "text", symbols, "coins", ["channel", "message_id"]).collect()}
+    assert got == {1: ["BTC", "ETH"], 2: [], 3: []}
