@@ -82,11 +82,12 @@ class Chain:
 
     @cached_property
     def selected(self) -> DataFrame:
-        return market.select_exchange(self.candles, self.universe)
+        return market.select_exchange(self.candles, self.universe, market.listings(self.inputs.candles))
 
     @cached_property
     def bars(self) -> DataFrame:
-        return self._before_hours(market.hourly_bars(self.selected))
+        """Hourly bars, written once: buckets, features, scores and the panel all read them."""
+        return self._before_hours(market.hourly_bars(self.selected)).checkpoint()
 
     @cached_property
     def buckets(self) -> DataFrame:
@@ -111,7 +112,7 @@ class Chain:
 
     @cached_property
     def forest(self) -> DataFrame:
-        return anomaly.fit_forest(self.scaled.checkpoint()).checkpoint()
+        return anomaly.fit_forest(self.scaled).checkpoint()
 
     @cached_property
     def market_gold(self) -> DataFrame:
@@ -137,7 +138,10 @@ class Chain:
 
     @cached_property
     def robust(self) -> DataFrame:
-        return risk.robust_scores(risk.fusion_rows(self.fused, self.market_stand_in, self.boosted))
+        """The panel and the joined rows are written once, as each is read several times."""
+        panel = self.fused.checkpoint()
+        boosted = risk.hype_boost(risk.stand_in_risk(panel), fused.recent_hype(panel))
+        return risk.robust_scores(risk.fusion_rows(panel, self.bars, boosted).checkpoint())
 
     @cached_property
     def pump(self) -> DataFrame:

@@ -8,6 +8,7 @@ and then apply the incremental step to all of the data.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from pumpsignal.functions import text as T
 from pumpsignal.operators.keyed import create_if_absent, insert_if_absent, read_table, rewrite_rows, upsert
 from pumpsignal.plans import (anomaly, classifier, evaluate, forecast, fused, labels, market, ocr, reports,
                               risk, sequences, silver, social)
-from pumpsignal.session import run_folder
+from pumpsignal.session import configure, lasting_folder, run_folder
 from pumpsignal.sources import csvio, messages
 
 # Default parameters of the jobs that take a cutoff or a date range.
@@ -127,13 +128,25 @@ def coin_universe(spark, base):
 # ------------------------------------------------------------------ labels and scores
 
 def score_messages(spark, base):
-    """Class probabilities, top class and entropy; written as JSON lines keeping NULL fields."""
+    """Class probabilities, top class and entropy as JSON lines keeping NULL fields; messages without go to a list."""
     c = _chain(spark, base)
-    path = f"{run_folder(spark, 'scores')}/message_scores"
-    messages.write_jsonl(c.scored, path)
+    folder = run_folder(spark, "scores")
+    messages.write_jsonl(c.scored, f"{folder}/message_scores")
+    messages.write_jsonl(labels.unscored_messages(c.bronze, c.inputs.message_logits), f"{folder}/unscored_messages")
     return c.scored
 
 
+def unscored_messages(spark, base):
+    """The work list of the next scoring run."""
+    c = _chain(spark, base)
+    return labels.unscored_messages(c.bronze, c.inputs.message_logits)
+
+
+def label_agreement(spark, base):
+    c = _chain(spark, base)
+    return labels.label_agreement(c.merged_labels, c.scored)
+
+
 def score_summary(spark, base):
     return labels.score_summary(_chain(spark, base).scored)
 
@@ -219,17 +232,38 @@ def attach_labels_silver(spark, base):
                                            "bert_label")
 
 
+def _saved_classifier(spark, rows) -> str:
+    """Fit on the labelled rows outside the held-out fifth, save the model and return its path."""
+    path = f"{run_folder(spark, 'classifier')}/model"
+    classifier.fit_classifier(rows.filter("message_id % 5 != 0")).write().save(path)
+    return path
+
+
 def fit_message_classifier(spark, base):
     """Held-out predictions of the classifier learnt from the labels; the model is saved."""
-    c = _chain(spark, base)
-    rows = classifier.training_rows(c.merged_labels).checkpoint()
+    rows = classifier.training_rows(_chain(spark, base).merged_labels).checkpoint()
     held = F.col("message_id") % 5 == 0
-    model = classifier.fit_classifier(rows.filter(~held))
-    model.write().overwrite().save(f"{run_folder(spark, 'classifier')}/model")
+    model = PipelineModel.load(_saved_classifier(spark, rows))
     out = classifier.predict_logits(model, rows.filter(held))
     return out.select("channel", "message_id", "label", "predicted", "logits")
 
 
+def classifier_holdout_accuracy(spark, base):
+    return classifier.holdout_accuracy(fit_message_classifier(spark, base), _chain(spark, base).scored)
+
+
+def score_message_text(spark, base, model_path: str | None = None):
+    """Scores of every message from its text by a saved classifier, written like those of score_messages.
+
+    Without ``model_path`` a classifier is first learnt from the labels and saved.
+    """
+    c = _chain(spark, base)
+    path = model_path or _saved_classifier(spark, classifier.training_rows(c.merged_labels).checkpoint())
+    scored = labels.score_messages(classifier.score_texts(PipelineModel.load(path), c.bronze))
+    messages.write_jsonl(scored, f"{run_folder(spark, 'scores')}/message_scores")
+    return scored
+
+
 def explain_messages(spark, base):
     c = _chain(spark, base)
     rows = classifier.training_rows(c.merged_labels)
@@ -575,6 +609,14 @@ def alert_thresholds(spark, base):
     return evaluate.alert_thresholds(_timeline(_chain(spark, base)))
 
 
+def anomaly_alerts(spark, base):
+    """Alert episodes, stored by coin and first hour, so that a rerun over a stored table adds none twice."""
+    timeline = _timeline(_chain(spark, base)).checkpoint()
+    alerts = evaluate.anomaly_alerts(timeline, evaluate.alert_thresholds(timeline))
+    return insert_if_absent(spark, f"{run_folder(spark, 'alerts')}/anomaly_alerts", alerts, ["coin", "hour_ts"],
+                            schemas.ANOMALY_ALERTS, "hour_ts")
+
+
 def risk_series(spark, base):
     """Boosted risk of the coins listed in the symbol table."""
     c = _chain(spark, base)
@@ -599,5 +641,6 @@ def layer_counts(spark, base):
 
 
 def end_to_end_refresh(spark, base):
+    """The whole chain; a call after a stop goes on where it stopped, as long as the inputs are the same."""
     from pumpsignal.plans.pipeline import run_pipeline
-    return run_pipeline(spark, base, run_folder(spark, "pipeline"))
+    return run_pipeline(spark, base, lasting_folder(configure(spark), "refresh", [f"{base}/{name}.parquet" for name in schemas.INPUTS]))

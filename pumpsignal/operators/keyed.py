@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,17 +21,6 @@ from pumpsignal.session import path_exists
 DAY = "day"
 
 
-def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first by ``order`` (ties must be broken by the caller)."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
-def append_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Bag union by column name; columns missing on one side are NULL."""
-    return old.unionByName(new, allowMissingColumns=True)
-
-
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType,
                      partition_by: str | None = DAY) -> DataFrame:
     """Create an empty typed table at ``path`` unless one exists; return its rows."""
@@ -80,6 +69,7 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str],
     if not path_exists(spark, path):
         rows.write.partitionBy(DAY).parquet(path)
         return read_table(spark, path, schema)
+    rows = rows.checkpoint()  # read three times below
     touched = rows.select(DAY).distinct()
     stored = _stored(spark, path, schema).join(touched, DAY, "left_semi")
     stored = stored.select(*schema.fieldNames(), DAY)

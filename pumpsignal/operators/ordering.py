@@ -51,3 +51,25 @@ def average_rank(df: DataFrame, value: str, name: str, key: Sequence[str]) -> Da
                          ((F.col("_first") + F.col("_last")) / F.lit(2.0) / F.lit(float(max(n, 1))))
                          .alias(name))
     return numbered.join(ranks, numbered[value].eqNullSafe(ranks["_v"]), "left").select(*key, value, name)
+
+
+def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, names: dict[str, float],
+                    tie: Sequence[str]) -> DataFrame:
+    """One row per group with exact quantiles of ``value``, interpolated between neighbours; NULLs are left out.
+
+    ``names`` gives the probability of each result column.  The columns ``tie`` tell equal values
+    apart, so that a common value is spread over several tasks.  Without groups there is one row.
+    """
+    kept = df.select(*group, F.col(value).alias("_value"), *tie).where("_value is not null")
+    ranked = global_row_number(kept, [*map(F.col, group), F.col("_value"), *map(F.col, tie)], "_pos")
+    spans = ranked.groupBy(*group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    place = F.col("_first") + F.col("_p") * (F.col("_n") - 1)
+    below, part = F.floor("_place"), F.col("_place") - F.floor("_place")
+    wanted = spans.select("*", F.explode(F.array(*[F.struct(F.lit(n).alias("_name"), F.lit(p).alias("_p"))
+                                                  for n, p in names.items()])).alias("_q")) \
+        .select("_first", "_n", "_q.*").withColumn("_place", place) \
+        .select("_name", F.explode(F.array(F.struct(below.alias("_pos"), (1 - part).alias("_weight")),
+                                           F.struct((below + F.ceil(part)).alias("_pos"), part.alias("_weight")))).alias("_w")) \
+        .select("_name", "_w.*").where("_weight > 0")
+    return ranked.join(wanted, "_pos").groupBy(*group).agg(
+        *[F.sum(F.when(F.col("_name") == n, F.col("_value") * F.col("_weight"))).alias(n) for n in names])

@@ -1,7 +1,7 @@
 """Liquidity buckets, per-bucket scaling and an isolation forest for hourly bars.
 
 The forest follows Liu, Ting and Zhou (2008).  Each tree's sample is drawn by
-seeded hashing and grown as one pandas group of at most 256 rows; the node
+a seeded choice of row numbers and grown as one pandas group of at most 256 rows; the node
 table it yields has a fixed upper bound (buckets x trees x 511 nodes), which
 is what makes it safe to ship to every task for scoring.
 """
@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,7 +92,7 @@ def _grow_tree(pdf: pd.DataFrame, seed: int, depth_limit: int) -> pd.DataFrame:
     bucket = pdf["liquidity_bucket"].iloc[0]
     tree = int(pdf["tree"].iloc[0])
     rng = np.random.default_rng([seed, tree, zlib.crc32(str(bucket).encode())])
-    x = pdf.sort_values("_h")[SCALED].to_numpy(dtype=float)
+    x = pdf.sort_values("row")[SCALED].to_numpy(dtype=float)
     nodes = []
     stack = [(0, np.arange(len(x)), 0)]
     next_id = 1
@@ -116,72 +116,25 @@ def _grow_tree(pdf: pd.DataFrame, seed: int, depth_limit: int) -> pd.DataFrame:
     return pd.DataFrame(nodes, columns=NODE_SCHEMA.fieldNames())
 
 
-# Each tree keeps a bucket's rows whose hash lies below a cut that passes about this many times
-# the sample, so only a few thousand copies per tree are made instead of one per row.
-OVERSAMPLE = 4.0
-_HASH_SPAN = 2 ** 64
-_HASH_MIN = -(2 ** 63)
-_HASH_MAX = 2 ** 63 - 1
+def _draws(bars: DataFrame, seed: int, trees: int, sample: int) -> DataFrame:
+    """(row, tree) for the rows that each tree draws; at most buckets x trees x sample rows, however many bars there are."""
+    spans = bars.groupBy("liquidity_bucket").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).collect()
+    drawn = [pd.DataFrame({"row": s["first"] + np.random.default_rng([seed, tree, s["first"]])
+                           .choice(s["n"], min(sample, s["n"]), replace=False), "tree": tree})
+             for s in spans for tree in range(trees)]
+    return bars.sparkSession.createDataFrame(pd.concat(drawn) if drawn else [], "row long, tree int")
 
 
-def _tree_hash(seed: int, tree) -> "F.Column":
-    return F.xxhash64(F.lit(seed), tree, "coin", "exchange", "hour_ts")
-
-
-def _hash_cuts(scaled: DataFrame, sample: int, oversample: float | None) -> "F.Column":
-    """Per bucket, the largest tree hash a row may have to be a candidate for that tree's sample.
-
-    Bucket sizes come from one aggregate with a row per bucket (a fixed, small
-    set).  A bucket at most ``oversample`` times the sample keeps every row.
-    """
-    if oversample is None:
-        return F.lit(_HASH_MAX)
-    pairs = []
-    for row in scaled.groupBy("liquidity_bucket").count().collect():
-        if row["liquidity_bucket"] is None:
-            continue
-        share = oversample * sample / max(row["count"], 1)
-        cut = _HASH_MAX if share >= 1 else int(_HASH_MIN + share * _HASH_SPAN)
-        pairs += [F.lit(row["liquidity_bucket"]), F.lit(cut)]
-    if not pairs:
-        return F.lit(_HASH_MAX)
-    return F.coalesce(F.element_at(F.create_map(*pairs), F.col("liquidity_bucket")), F.lit(_HASH_MAX))
-
-
-def _candidates(scaled: DataFrame, seed: int, trees: int, cut) -> DataFrame:
-    """(row, tree) copies whose tree hash is at most the bucket's cut; only those are exploded."""
-    kept = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: _tree_hash(seed, t) <= cut)
-    return scaled.select("liquidity_bucket", "coin", "exchange", "hour_ts", *SCALED,
-                         F.explode(kept).alias("tree")) \
-        .withColumn("_h", _tree_hash(seed, F.col("tree")))
-
-
-def fit_forest(scaled: DataFrame, seed: int = 7, trees: int = FOREST_TREES,
-               sample: int = FOREST_SAMPLE, oversample: float | None = OVERSAMPLE) -> DataFrame:
+def fit_forest(scaled: DataFrame, seed: int = 7, trees: int = FOREST_TREES, sample: int = FOREST_SAMPLE) -> DataFrame:
     """One node row per tree node per bucket.
 
-    Each tree draws ``sample`` rows without replacement: the rows with the
-    smallest seeded hash of (tree, row key).  Rows whose hash lies above a
-    per-bucket cut are never copied for that tree; the cut keeps about
-    ``oversample`` times the sample, and when a tree keeps fewer than it needs
-    the draw is redone over all rows, so the sample is always exactly the
-    bottom-k of the hash.  The per-tree top-k is then limited inside each
-    partition before the shuffle, so only trees x sample rows per bucket move.
+    Bars are numbered by bucket and key.  Each tree draws ``sample`` numbers of its bucket without
+    replacement, and only the drawn bars are joined and moved.  The numbers do not depend on the
+    partitions, so the same bars always give the same forest.
     """
     depth_limit = int(math.ceil(math.log2(sample)))
-    copies = _candidates(scaled, seed, trees, _hash_cuts(scaled, sample, oversample))
-    if oversample is not None:
-        sizes = scaled.groupBy("liquidity_bucket").agg(F.count(F.lit(1)).alias("_n"))
-        kept = copies.groupBy("liquidity_bucket", "tree").agg(F.count(F.lit(1)).alias("_k"))
-        per_tree = sizes.select("liquidity_bucket", "_n",
-                                F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-        short = per_tree.join(kept, ["liquidity_bucket", "tree"], "left") \
-            .filter(F.coalesce(F.col("_k"), F.lit(0)) < F.least(F.col("_n"), F.lit(sample)))
-        if short.limit(1).count() > 0:
-            copies = _candidates(scaled, seed, trees, F.lit(_HASH_MAX))
-    w = Window.partitionBy("liquidity_bucket", "tree").orderBy("_h", "coin", "exchange", "hour_ts")
-    picked = copies.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= sample) \
-        .select("liquidity_bucket", "tree", "_h", *SCALED)
+    bars = global_row_number(scaled, [F.col(c) for c in ("liquidity_bucket", "coin", "exchange", "hour_ts")], "row")
+    picked = bars.join(F.broadcast(_draws(bars, seed, trees, sample)), "row").select("liquidity_bucket", "tree", "row", *SCALED)
     return picked.groupBy("liquidity_bucket", "tree").applyInPandas(
         lambda pdf: _grow_tree(pdf, seed, depth_limit), NODE_SCHEMA)
 

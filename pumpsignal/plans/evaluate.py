@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpsignal.constants import HEAD_HORIZON, HEAD_QUANTILE, HEADS, LOSS_WEIGHTS
-from pumpsignal.operators.ordering import average_rank, global_row_number
+from pumpsignal.operators.ordering import average_rank, exact_quantiles, global_row_number
 
 HORIZONS = ["1h", "3h", "6h"]
 
@@ -48,7 +48,7 @@ def quantile_coverage(scored: DataFrame) -> DataFrame:
 def extreme_recall(scored: DataFrame, horizon: str = "3h", p: float = 0.99) -> DataFrame:
     """Threshold t = p-quantile of y; share of rows with y >= t whose q90 reaches t, per split."""
     y, q90 = F.col(f"y_{horizon}").cast("double"), F.col(f"q90_{horizon}")
-    t = scored.groupBy("split").agg(F.percentile(y, p).alias("threshold"))
+    t = exact_quantiles(scored.withColumn("_y", y), ["split"], "_y", {"threshold": p}, ["coin", "hour_ts"])
     df = scored.join(F.broadcast(t), "split").filter(y >= F.col("threshold"))
     return df.groupBy("split", "threshold").agg(F.count(F.lit(1)).alias("extreme_rows"),
                                                 F.avg((q90 >= F.col("threshold")).cast("double")).alias("recall")) \
@@ -90,3 +90,18 @@ def alert_thresholds(timeline: DataFrame) -> DataFrame:
     """Per coin: p95 of lstm_risk and p99 of if_score over the whole timeline (NULLs skipped)."""
     return timeline.groupBy("coin").agg(F.percentile("lstm_risk", 0.95).alias("risk_threshold"),
                                         F.percentile("if_score", 0.99).alias("if_threshold"))
+
+
+def anomaly_alerts(timeline: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per coin and run of adjacent timeline rows in which risk or anomaly score is above the coin's line."""
+    risk = F.coalesce(F.col("lstm_risk") - F.col("risk_threshold") > 1e-9, F.lit(False))
+    anomaly = F.coalesce(F.col("if_score") - F.col("if_threshold") > 1e-9, F.lit(False))
+    order = Window.partitionBy("coin").orderBy("hour_ts")
+    rows = timeline.join(lines, "coin").withColumn("_risk", risk).withColumn("_anomaly", anomaly) \
+        .withColumn("_quiet", F.count_if(~(F.col("_risk") | F.col("_anomaly"))).over(order)) \
+        .where(F.col("_risk") | F.col("_anomaly"))
+    cause = F.when(F.col("_risk") & F.col("_anomaly"), "both").when(F.col("_risk"), "risk").otherwise("anomaly")
+    return rows.groupBy("coin", "_quiet").agg(
+        F.min("hour_ts").alias("hour_ts"), F.max("hour_ts").alias("end_ts"), F.count(F.lit(1)).alias("alert_rows"),
+        F.min_by(cause, "hour_ts").alias("trigger"), F.max("lstm_risk").alias("peak_risk"),
+        F.max("if_score").alias("peak_if_score")).drop("_quiet")

@@ -17,7 +17,7 @@ from pumpsignal.constants import (CLASSES, LABEL_REQUEST, LABEL_SAMPLE_FRACTION,
 from pumpsignal.functions.ids import request_id, split_request_id
 from pumpsignal.functions.scores import entropy, logits_complete, softmax, top_class
 from pumpsignal.functions.text import strip_text
-from pumpsignal.operators.ordering import global_row_number
+from pumpsignal.operators.ordering import exact_quantiles, global_row_number
 from pumpsignal.sources.messages import latest_copies
 
 DEFAULT_MODEL = "gpt-4o-mini"
@@ -38,9 +38,33 @@ def score_messages(logits: DataFrame) -> DataFrame:
         .withColumn("bert_entropy", entropy([F.col(c) for c in PROB_COLUMNS]))
 
 
-def unscored_messages(logits: DataFrame) -> DataFrame:
-    """Logit rows that could not be scored (NULL, short or holding NULLs)."""
-    return logits.filter(~logits_complete(F.col("logits"))).select("channel", "message_id", "logits")
+def unscored_messages(bronze: DataFrame, logits: DataFrame) -> DataFrame:
+    """Messages without usable logits: 'missing' if they have none, 'failed' if NULL, short or holding NULLs."""
+    usable = logits.groupBy("channel", "message_id") \
+        .agg(F.max(F.coalesce(logits_complete(F.col("logits")), F.lit(False))).alias("_usable"))
+    return bronze.join(usable, ["channel", "message_id"], "left").where("_usable is null or not _usable") \
+        .select("channel", "message_id", "message_ts",
+                F.when(F.col("_usable").isNull(), "missing").otherwise("failed").alias("cause"))
+
+
+def label_agreement(merged: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per channel, how often label and classifier agree, and how far each is from its usual class mix.
+
+    The distance is half the sum of the absolute differences of the class shares.
+    """
+    both = merged.where(F.col("label").isin(CLASSES)) \
+        .join(scored.select("channel", "message_id", "bert_label"), ["channel", "message_id"])
+    counts = [F.count_if(F.col(by) == c).alias(f"_{by}_{c}") for by in ("label", "bert_label") for c in CLASSES]
+    per = both.groupBy("channel").agg(F.count(F.lit(1)).alias("compared"),
+                                      F.count_if(F.col("label") == F.col("bert_label")).alias("agreed"), *counts)
+    usual = both.agg(F.count(F.lit(1)).alias("_all"), *counts)
+    usual = usual.select(*[(F.try_divide(F.col(c), F.col("_all"))).alias(f"_usual{c}") for c in usual.columns[1:]])
+
+    def drift(by: str) -> Column:
+        return sum(F.abs(F.col(f"_{by}_{c}") / F.col("compared") - F.col(f"_usual_{by}_{c}")) for c in CLASSES) / 2
+
+    return per.crossJoin(usual).select("channel", "compared", "agreed", (F.col("agreed") / F.col("compared")).alias("agreement"),
+                                       drift("label").alias("llm_drift"), drift("bert_label").alias("classifier_drift"))
 
 
 def probs_json(prefix: str = "p_") -> Column:
@@ -55,18 +79,18 @@ def class_probs(text: Column) -> Column:
 
 def score_summary(scored: DataFrame) -> DataFrame:
     """Class means and the distribution of entropy, rounded to four decimals."""
-    q = F.percentile("bert_entropy", [0.25, 0.5, 0.75])
+    q = exact_quantiles(scored, [], "bert_entropy", {"entropy_p25": 0.25, "entropy_p50": 0.5, "entropy_p75": 0.75},
+                        ["channel", "message_id"])
     agg = scored.agg(*[F.avg(f"p_{c}").alias(f"mean_{c}") for c in CLASSES],
                      F.count("bert_entropy").alias("entropy_count"),
                      F.avg("bert_entropy").alias("entropy_mean"),
                      F.stddev_samp("bert_entropy").alias("entropy_std"),
-                     F.min("bert_entropy").alias("entropy_min"), q.alias("_q"),
-                     F.max("bert_entropy").alias("entropy_max"))
+                     F.min("bert_entropy").alias("entropy_min"),
+                     F.max("bert_entropy").alias("entropy_max")).crossJoin(q)
     cols = [F.round(f"mean_{c}", 4).alias(f"mean_{c}") for c in CLASSES]
     cols += [F.col("entropy_count"), F.round("entropy_mean", 4).alias("entropy_mean"),
              F.round("entropy_std", 4).alias("entropy_std"), F.round("entropy_min", 4).alias("entropy_min")]
-    cols += [F.round(F.get("_q", i), 4).alias(n) for i, n in enumerate(["entropy_p25", "entropy_p50",
-                                                                        "entropy_p75"])]
+    cols += [F.round(n, 4).alias(n) for n in q.columns]
     cols += [F.round("entropy_max", 4).alias("entropy_max")]
     return agg.select(*cols)
 

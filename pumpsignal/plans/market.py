@@ -11,13 +11,28 @@ from pumpsignal.functions.scores import hl_range, log_return, simple_return
 from pumpsignal.operators.keyed import create_if_absent, high_water_marks, read_table, upsert
 
 BAR_KEY = ["coin", "exchange", "hour_ts"]
+
+
 def _series():
     return Window.partitionBy("coin", "exchange").orderBy("hour_ts")
 
+
 def _group():
     return Window.partitionBy("coin", "exchange")
 
 
+def _pair_parts() -> list:
+    """Upper-cased coin and quote of a pair such as BTC/USDT; without a slash all is coin."""
+    slash = F.instr("pair", "/")
+    coin = F.when(slash > 0, F.expr("substring(pair, 1, instr(pair, '/') - 1)")).otherwise(F.col("pair"))
+    quote = F.when(slash > 0, F.expr("substring(pair, instr(pair, '/') + 1)"))
+    return [F.upper(coin).alias("coin"), F.upper(quote).alias("quote")]
+
+
+def listings(raw: DataFrame) -> DataFrame:
+    """Which coins each exchange has candles for, and against which quote."""
+    return raw.select("pair", "exchange").distinct().select(*_pair_parts(), "exchange")
+
 
 def ingest_candles(raw: DataFrame) -> DataFrame:
     """Typed candles tagged with coin, quote and exchange; page overlaps collapse to one row.
@@ -25,13 +40,9 @@ def ingest_candles(raw: DataFrame) -> DataFrame:
     For each price and the volume the row keeps the largest non-NULL value
     among its copies.  Copies are combined map-side before the shuffle.
     """
-    slash = F.instr("pair", "/")
-    coin = F.upper(F.when(slash > 0, F.expr("substring(pair, 1, instr(pair, '/') - 1)"))
-                   .otherwise(F.col("pair")))
-    quote = F.upper(F.when(slash > 0, F.expr("substring(pair, instr(pair, '/') + 1)")))
     agg = raw.groupBy("pair", "exchange", "ts_ms").agg(
         *[F.max(c).alias(c) for c in ["open", "high", "low", "close", "volume"]])
-    return agg.select(coin.alias("coin"), quote.alias("quote"), "exchange",
+    return agg.select(*_pair_parts(), "exchange",
                       F.timestamp_millis("ts_ms").alias("ts"), "open", "high", "low", "close", "volume")
 
 
@@ -54,15 +65,18 @@ def candle_lookback(candles: DataFrame, now: str, days: int = 60) -> DataFrame:
     return candles.filter((F.col("ts") >= start) & (F.col("ts") <= end))
 
 
-def select_exchange(candles: DataFrame, coins: DataFrame,
+def select_exchange(candles: DataFrame, coins: DataFrame, listed: DataFrame,
                     priority: list[str] = EXCHANGE_PRIORITY) -> DataFrame:
-    """USDT candles of each mentioned coin from the first exchange by priority that has any."""
+    """USDT candles of each mentioned coin from the first exchange by priority that has any.
+
+    The exchange is chosen from the short table ``listed`` (see ``listings``), not from the candles.
+    """
     rank = F.create_map(*[x for i, e in enumerate(priority) for x in (F.lit(e), F.lit(i))])
-    usdt = candles.filter((F.col("quote") == "USDT") & F.col("exchange").isin(priority)) \
+    usdt = listed.filter((F.col("quote") == "USDT") & F.col("exchange").isin(priority)) \
         .join(coins.select("coin").distinct(), "coin", "left_semi")
     chosen = usdt.groupBy("coin").agg(F.min(F.element_at(rank, F.col("exchange"))).alias("_p")) \
         .select("coin", F.element_at(F.array(*[F.lit(e) for e in priority]), F.col("_p") + 1).alias("exchange"))
-    return usdt.join(chosen, ["coin", "exchange"], "left_semi") \
+    return candles.filter(F.col("quote") == "USDT").join(chosen, ["coin", "exchange"], "left_semi") \
         .select("coin", "exchange", "ts", "open", "high", "low", "close", "volume")
 
 

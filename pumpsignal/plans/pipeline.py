@@ -27,7 +27,8 @@ def _steps(spark: SparkSession, inputs: Inputs, read: Callable[[str], DataFrame]
         return labels.attach_labels(read("telegram_silver"), merged, labels.score_messages(inputs.message_logits))
 
     def selected():
-        return market.select_exchange(read("candles"), silver.coin_universe(read("telegram_silver"), inputs.candles))
+        return market.select_exchange(read("candles"), silver.coin_universe(read("telegram_silver"), inputs.candles),
+                                      market.listings(inputs.candles))
 
     def market_gold():
         bars = read("market_hourly_bars")

@@ -33,16 +33,6 @@ def stand_in_risk(fused: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
                                                    F.current_timestamp().alias("created_at"))
 
 
-def window_risk(windows: DataFrame) -> DataFrame:
-    """The stand-in scorer applied to windows that carry their raw if_score history (``ifs``)."""
-    cols = []
-    for n in (1, 3, 6):
-        tail = F.slice("ifs", -n, n)
-        cols += [(F.aggregate(tail, F.lit(0.0), lambda a, v: a + v) / F.lit(float(n))).alias(f"q50_{n}h"),
-                 (F.array_max(tail) + F.lit(0.1)).alias(f"q90_{n}h")]
-    return windows.select("hour_ts", "coin", *cols).select("hour_ts", "coin", *HEADS)
-
-
 def unscored(windows: DataFrame, stored: DataFrame) -> DataFrame:
     """Windows whose (coin, hour_ts) has no stored prediction."""
     return windows.join(stored.select(*RISK_KEY), RISK_KEY, "left_anti")

@@ -67,3 +67,5 @@ EXPLAIN_GOLD = struct(("hour_ts", _TS), ("coin", _S), ("bert_explain", _S), ("if
 LSTM_EXPLAIN_GOLD = struct(("hour_ts", _TS), ("coin", _S), ("feature_importance", _S))
 SEQUENCES = struct(("coin", _S), ("hour_ts", _TS), ("x", T.ArrayType(T.ArrayType(T.FloatType()))),
                    ("y", T.FloatType()))
+ANOMALY_ALERTS = struct(("coin", _S), ("hour_ts", _TS), ("end_ts", _TS), ("alert_rows", _L), ("trigger", _S),
+                        ("peak_risk", _D), ("peak_if_score", _D))

@@ -7,6 +7,7 @@ test) does :func:`work_root` create a private folder and register it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -69,6 +70,8 @@ def work_root(spark: SparkSession) -> str:
         return str(jdir.get()).rstrip("/")
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         if _LOCAL_ROOT is None:
             _LOCAL_ROOT = tempfile.mkdtemp(prefix="pumpsignal-")
         root = _LOCAL_ROOT
@@ -82,6 +85,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str, inputs: list[str]) -> str:
+    """The folder of a job that resumes: the same in each session until one of the ``inputs`` changes."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for path in map(jvm.org.apache.hadoop.fs.Path, inputs):
+        fs = path.getFileSystem(conf)
+        state.append((path.toString(), fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()))
+    return f"{os.path.dirname(work_root(spark))}/{name}-{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

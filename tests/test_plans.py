@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +12,10 @@ from pumpsignal.constants import FEATURES, HEADS
 from pumpsignal.functions.text import fold_to_ascii
 from pumpsignal.operators.asof import asof_backward
 from pumpsignal.operators.keyed import insert_if_absent, rewrite_rows, upsert
-from pumpsignal.operators.ordering import average_rank, global_row_number
-from pumpsignal.plans import anomaly, fused, labels, market, risk, sequences, silver, social
-from pumpsignal.session import run_folder
+from pumpsignal.operators.ordering import average_rank, exact_quantiles, global_row_number
+from pumpsignal.plans import anomaly, classifier, evaluate, fused, labels, market, risk, sequences, silver, social
+from pumpsignal.plans.pipeline import run_pipeline
+from pumpsignal.session import lasting_folder, run_folder
 from pumpsignal.sources.messages import parse_time
 
 T0 = dt.datetime(2024, 5, 1)
@@ -241,18 +243,20 @@ def test_parse_label_rules(spark):
     assert remapped["a_8"] == ("noise", None, False)
 
 
-def test_forest_hash_cut_keeps_the_exact_sample(spark):
-    """Cutting copies by hash before the per-tree top-k draws the same samples as copying every row."""
+def test_forest_draws_full_samples_whatever_the_partitions(spark):
+    """Each tree has min(sample, bars) rows at its root, and the same bars in other partitions give the same nodes."""
+    sizes = {"low": 300, "mid": 120, "high": 3}
     rows = [(b, f"C{i % 7}", "ex", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i),
              float(i % 13), float(i % 5) - 2.0, float(i % 3), float(i) / 50.0)
-            for b, n in [("low", 300), ("mid", 120), ("high", 3)] for i in range(n)]
+            for b, n in sizes.items() for i in range(n)]
     scaled = spark.createDataFrame(rows, "liquidity_bucket string, coin string, exchange string, hour_ts timestamp, "
                                          + ", ".join(f"{c} double" for c in anomaly.SCALED))
-    def nodes(oversample):
-        return sorted(tuple(r) for r in anomaly.fit_forest(scaled, trees=12, sample=16, oversample=oversample).collect())
-    full = nodes(None)
-    assert nodes(2.0) == full
-    assert nodes(1.0) == full
+    def nodes(df):
+        return sorted(map(str, anomaly.fit_forest(df, trees=12, sample=16).collect()))
+    found = nodes(scaled.repartition(5))
+    assert found == nodes(scaled.orderBy(F.desc("hour_ts")).coalesce(1))
+    roots = [r for r in found if " node=0," in r]
+    assert len(roots) == 36 and all(f"size={min(16, sizes[b])})" in r for r in roots for b in sizes if f"'{b}'" in r)
 
 
 def test_inserts_after_a_rewrite_keep_all_rows(spark):
@@ -284,3 +288,83 @@ def test_detect_coins_matches_symbols_as_written_and_keeps_every_row(spark):
     got = {r.message_id: r.coins for r in
            silver.detect_coins(rows, "text", symbols, "coins", ["channel", "message_id"]).collect()}
     assert got == {1: ["BTC", "ETH"], 2: [], 3: []}
+
+
+def test_exact_quantiles_equal_the_sorted_list(spark):
+    rows = [("a", i, float(v)) for i, v in enumerate([5, 1, 1, 1, 9, 2, 7])] + [("b", 0, 3.0), ("a", 99, None)]
+    df = spark.createDataFrame(rows, "g string, k long, v double")
+    got = {r.g: tuple(r)[1:] for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.99}, ["k"]).collect()}
+    assert got["a"] == pytest.approx(tuple(np.quantile([5, 1, 1, 1, 9, 2, 7], [0.25, 0.5, 0.99])))
+    assert got["b"] == (3.0, 3.0, 3.0)
+    assert [tuple(r) for r in exact_quantiles(df.limit(0), [], "v", {"q": 0.5}, ["k"]).collect()] == [(None,)]
+
+
+def test_token_weights_equal_removing_and_scoring_again(spark):
+    """Made-up messages; one is longer than the explained tokens, and its class comes from all of it."""
+    train = spark.createDataFrame([("buy BTC now", 0.0), ("coin is PEPE", 1.0), ("target hit, +50%", 2.0), ("hello all", 3.0)] * 3,
+                                  "text string, class_index double")
+    model = classifier.fit_classifier(train)
+    texts = {1: "Buy buy PEPE-coin  now", 2: "hello " * 5 + "target " * 20, 3: "", 4: None}
+    msgs = spark.createDataFrame([("c", k, t) for k, t in texts.items()], "channel string, message_id long, merged_text string")
+    got = classifier.explain_messages(model, msgs, max_tokens=5).collect()
+    assert {r.message_id for r in got} == {1, 2}
+
+    def probabilities(text):
+        x = np.array(classifier.predict_logits(model, spark.createDataFrame([(text,)], "text string")).first()["logits"])
+        e = np.exp(x - x.max())
+        return e / e.sum()
+
+    for k in (1, 2):
+        words, full = texts[k].split(), probabilities(texts[k])
+        for r in (r for r in got if r.message_id == k and r.rank <= 2):
+            without = probabilities(" ".join(words[:r.pos] + words[r.pos + 1:]))
+            assert r.token == words[r.pos] and r.weight == pytest.approx((full - without)[full.argmax()], abs=1e-9)
+
+
+def test_unscored_messages_have_a_cause(spark):
+    bronze = spark.createDataFrame([("c", i, T0) for i in range(4)], "channel string, message_id long, message_ts timestamp")
+    logits = spark.createDataFrame([("c", 0, [1.0] * 4, T0), ("c", 1, None, T0), ("c", 2, [1.0, None, 1.0, 1.0], T0),
+                                    ("other", 3, [1.0] * 4, T0)], schemas.MESSAGE_LOGITS)
+    got = {r.message_id: r.cause for r in labels.unscored_messages(bronze, logits).collect()}
+    assert got == {1: "failed", 2: "failed", 3: "missing"}
+
+
+def test_label_agreement_and_drift(spark):
+    merged = spark.createDataFrame([("a", 1, "noise"), ("a", 2, "noise"), ("b", 1, "hype_signal"), ("b", 2, "hype_signal"),
+                                    ("b", 3, None), ("b", 4, "other")], "channel string, message_id long, label string")
+    scored = spark.createDataFrame([("a", 1, "noise"), ("a", 2, "coin_reveal"), ("b", 1, "noise"), ("b", 2, "coin_reveal"),
+                                    ("b", 3, "noise"), ("b", 4, "noise")], "channel string, message_id long, bert_label string")
+    got = {r.channel: tuple(r)[1:] for r in labels.label_agreement(merged, scored).collect()}
+    assert got == {"a": (2, 1, 0.5, 0.5, 0.0), "b": (2, 0, 0.0, 0.5, 0.0)}
+
+
+def test_holdout_accuracy_has_a_row_for_every_class(spark):
+    held = spark.createDataFrame([("a", 1, "noise", "noise"), ("a", 2, "noise", "hype_signal"), ("a", 3, "hype_signal", "hype_signal")],
+                                 "channel string, message_id long, label string, predicted string")
+    scored = spark.createDataFrame([("a", 1, "hype_signal")], "channel string, message_id long, bert_label string")
+    got = {r.label: tuple(r)[1:] for r in classifier.holdout_accuracy(held, scored).collect()}
+    assert got == {"noise": (2, 0.5, 1, 0.0), "hype_signal": (1, 1.0, 0, None), "coin_reveal": (0, None, 0, None),
+                   "outcome_reflection": (0, None, 0, None), "all": (3, pytest.approx(2 / 3), 1, 0.0)}
+
+
+def test_alerts_are_runs_of_adjacent_rows(spark):
+    h = hours(8)
+    rows = [("A", h[0], 0.9, None), ("A", h[1], 0.1, 0.9), ("A", h[2], 0.1, 0.1), ("A", h[4], 0.9, 0.9), ("A", h[7], 0.5, 0.95),
+            ("B", h[0], 0.9, 0.9)]
+    timeline = spark.createDataFrame(rows, "coin string, hour_ts timestamp, if_score double, lstm_risk double")
+    lines = spark.createDataFrame([("A", 0.5, 0.5), ("B", None, None)], "coin string, risk_threshold double, if_threshold double")
+    got = sorted(tuple(r[c] for c in schemas.ANOMALY_ALERTS.names) for r in evaluate.anomaly_alerts(timeline, lines).collect())
+    assert got == [("A", h[0], h[1], 2, "anomaly", 0.9, 0.9), ("A", h[4], h[7], 2, "both", 0.95, 0.9)]
+
+
+def test_refresh_goes_on_after_a_stop(spark, data_root, tmp_path):
+    """A stopped run keeps its finished tables; the next call leaves them as they are and adds the rest."""
+    base = f"{data_root}/sf0.001"
+    first = run_pipeline(spark, base, str(tmp_path), stop_after="telegram_bronze").collect()
+    before = (tmp_path / "telegram_bronze" / "_SUCCESS").stat().st_mtime_ns
+    again = run_pipeline(spark, base, str(tmp_path), stop_after="telegram_silver").collect()
+    assert (tmp_path / "telegram_bronze" / "_SUCCESS").stat().st_mtime_ns == before
+    assert again[0] == first[0] and [r.table_name for r in again] == ["telegram_bronze", "telegram_silver"]
+    inputs = [f"{base}/candles.parquet"]
+    assert lasting_folder(spark, "x", inputs) == lasting_folder(spark, "x", inputs) \
+        != lasting_folder(spark, "x", [f"{base}/chat_messages.parquet"])
