@@ -8,7 +8,9 @@ the model knows any sequence gives its average log frequencies.
 
 from __future__ import annotations
 
+import functools
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -32,6 +34,21 @@ def words(text: str) -> list[str]:
     return found if any(c.isalpha() for w in found for c in w) else []
 
 
+@functools.lru_cache(maxsize=None)
+def _alphabet(char: str) -> str:
+    """First word of a letter's name, such as LATIN, CYRILLIC or CJK; empty for other characters."""
+    return unicodedata.name(char, "unnamed").split()[0] if char.isalpha() else ""
+
+
+def alphabets(text: str) -> Counter:
+    """Number of letters of each alphabet."""
+    found = Counter()
+    for char, n in Counter(text).items():
+        if name := _alphabet(char):
+            found[name] += n
+    return found
+
+
 def _sequences(word: str, n: int) -> list[str]:
     word = f"<{word}>"
     return [word[i:i + n] for i in range(len(word) - n + 1)]
@@ -142,3 +159,19 @@ def add_language(docs: DataFrame, model: LanguageModel, language: str = "lang_pr
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 names=[*batch.schema.names, language, score])
     return docs.mapInArrow(run, schema)
+
+
+def in_learned_alphabets(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Rows of ``docs`` whose text may be in a language of ``model``: half of its letters or more are of their alphabets.
+
+    Short and mixed texts, which no single language explains well, stay.  A text without
+    letters never does.  A model without languages rules out no letters.
+    """
+    learned = set(alphabets("".join(list(model.row)[:model.known])))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            letters = [alphabets(t or "") for t in batch["text"].to_pylist()]
+            yield batch.filter(pa.array([bool(n) and (not learned or 2 * sum(n[a] for a in learned) >= n.total())
+                                         for n in letters], pa.bool_()))
+    return docs.mapInArrow(run, docs.schema)
