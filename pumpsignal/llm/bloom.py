@@ -51,3 +51,9 @@ def without_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     marked = key_filter(keys, column).mark(df, F.col(column), name)
     return marked.where(~F.col(name)).drop(name) \
         .union(marked.where(F.col(name)).drop(name).join(keys, column, "left_anti").select(*[f"`{c}`" for c in df.columns]))
+
+
+def with_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` joined to ``keys`` on ``column``; only possible matches shuffle."""
+    name = "_maybe"
+    return key_filter(keys, column).mark(df, F.col(column), name).where(F.col(name)).drop(name).join(keys, column)

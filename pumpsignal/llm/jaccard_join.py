@@ -26,8 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpsignal.llm.bloom import key_filter, without_keys
-from pumpsignal.llm.common import written
+from pumpsignal.llm.bloom import key_filter, with_keys, without_keys
+from pumpsignal.llm.common import free_name, written
 from pumpsignal.llm.components import components
 
 #: Nodes, and shingles of all nodes, that a block has at most on average.
@@ -330,6 +330,19 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
 
 
 def drop_similar(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
-    """``docs`` with one document of each group of linked ones: that with the smallest doc_id.  All columns are kept."""
-    groups = similar_groups(docs, shingle, similarity)
-    return without_keys(docs, "doc_id", written(groups.where("doc_id != component_id").select("doc_id").distinct(), "similar"))
+    """``docs`` with one row of each group of linked ones: that with the smallest doc_id.  All columns are kept.
+
+    Documents are told apart by their text, so NULL and repeated doc_ids do no harm.  A
+    NULL doc_id stays only if its group has no other.
+    """
+    key, group = free_name(docs, "text_key"), free_name(docs, "similar_group")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    texts = written(similar_groups(keyed.select(F.col(key).alias("doc_id"), "text"), shingle, similarity)
+                    .where("n_shingles > 0").groupBy(F.col("doc_id").alias(key), F.col("component_id").alias(group)).count(),
+                    "similar-texts")
+    several = texts.groupBy(group).agg(F.sum("count").alias("rows")).where("rows > 1").select(group)
+    grouped = written(texts.join(several, group).select(key, group), "similar-groups")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = with_keys(keyed, key, grouped).groupBy(group) \
+        .agg(F.min_by(row, F.struct(F.col("doc_id").isNull(), "doc_id", "text")).alias("row")).select("row.*")
+    return without_keys(keyed, key, grouped.select(key)).drop(key).union(kept)
