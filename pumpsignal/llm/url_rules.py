@@ -1,14 +1,15 @@
 """Judge web addresses by listed rules, and by rules mined from labelled addresses.
 
 A listed rule is a host and the start of a path; it holds for the host and all its
-subdomains, and the longest that fits decides.  Addresses that no listed rule fits go
-to mined rules: FP-growth finds combinations of address words that are frequent and
-nearly always labelled as blocked, among all addresses, labelled or not.  They are
-matched through an inverted index from word to rule.
+subdomains, and the longest that fits decides.  Where none fits, a host with an unwanted
+word is blocked.  Other addresses go to mined rules: FP-growth finds combinations of
+words that recur in blocked addresses, and those count that are nearly always blocked
+among all addresses.  They are matched through an inverted index from word to rule.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 
 from pumpsignal.llm.common import lower_ascii, written
 
-BLOCKED = "label:blocked"
-
 
 def host_of(url: Column) -> Column:
     """Host in lower case; empty for NULL or an address without ``://``."""
@@ -47,17 +46,39 @@ def address_words(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(words(host, "host:"), words(path, "path:"))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.9) -> DataFrame:
-    """Rules (rule_id, words, confidence, support) from ``labelled`` (words, blocked).
+def mine_rules(labelled: DataFrame, min_confidence: float = 0.9) -> DataFrame:
+    """Rules (rule_id, words, confidence) from ``labelled`` (words, blocked) that also fit addresses not labelled as blocked.
 
-    ``blocked`` may be NULL for unlabelled addresses; they count against a rule.
+    ``blocked`` may be NULL for unlabelled addresses; they count against a rule.  A rule
+    in too few blocked addresses to outweigh a single other one cannot reach the
+    confidence, which gives the least number of rows whatever the size of the table.
+    Combinations with a word that is a rule by itself add nothing and are left out.
     """
-    items = labelled.select(F.when(F.col("blocked"), F.array_append("words", F.lit(BLOCKED)))
-                            .otherwise(F.col("words")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    return model.associationRules.where(F.col("consequent")[0] == BLOCKED) \
-        .select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.col("antecedent").alias("words"),
-                "confidence", "support")
+    least = math.ceil(min_confidence / (1 - min_confidence) - 1e-9) if min_confidence < 1 else 1
+    sets = written(labelled.groupBy("words").agg(F.count(F.lit(1)).alias("rows"), F.count_if("blocked").alias("bad")),
+                   "address-word-sets")
+    words = written(sets.select(F.explode("words").alias("word"), "rows", "bad").groupBy("word")
+                    .agg(F.sum("rows").alias("rows"), F.sum("bad").alias("bad")).where(F.col("bad") >= least), "blocked-words")
+    sure = F.col("bad") >= min_confidence * F.col("rows")
+    unsure = words.where(~sure)
+    reduced = written(sets.where("bad > 0").select("words", F.explode("words").alias("word")).join(unsure.select("word"), "word")
+                      .groupBy("words").agg(F.collect_set("word").alias("items")).where("size(items) > 1"), "unsure-words")
+    items = written(labelled.where("blocked").join(reduced, "words").select("items"), "blocked-items")
+    singles = words.where(sure).select(F.array("word").alias("words"), "rows", "bad")
+    found = singles
+    if (n := items.count()) >= least:
+        frequent = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n).fit(items).freqItemsets.where("size(items) > 1")
+        # Each combination meets only the addresses that have its rarest word.
+        placed = frequent.select("items", "freq", F.explode("items").alias("word")).join(unsure, "word") \
+            .groupBy("items", "freq").agg(F.min(F.struct("rows", "word")).alias("rarest"))
+        placed = written(placed.select("items", "freq", F.col("rarest.word").alias("word")), "frequent-words")
+        found = singles.union(
+            sets.select("words", "rows", F.explode("words").alias("word")).join(placed, "word")
+            .where(F.size(F.array_except("items", "words")) == 0)
+            .groupBy("items", "freq").agg(F.sum("rows").alias("rows")).select("items", "rows", "freq").where(
+                F.col("freq") >= min_confidence * F.col("rows")))
+    return found.where("rows > bad").select(F.xxhash64(F.array_sort("words")).alias("rule_id"), "words",
+                                            (F.col("bad") / F.col("rows")).alias("confidence"))
 
 
 def fitting_sets(sets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -68,25 +89,24 @@ def fitting_sets(sets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted_words: Sequence[str] = (),
-               min_support: float = 0.001, min_confidence: float = 0.9) -> DataFrame:
+               min_confidence: float = 0.9) -> DataFrame:
     """One row per page (page_id, url): page_id, host, path, rule, verdict.
 
-    Labels for mining are the verdicts of the listed rules, and hosts with an
-    ``unwanted_words`` entry as a word.  Without a fitting rule of either kind the
-    verdict is ``allow``, also for NULL and malformed addresses.
+    Listed rules decide first, then hosts with an ``unwanted_words`` entry as a word are
+    blocked.  Both are the labels for mining.  Without any fitting rule the verdict is
+    ``allow``, also for NULL and malformed addresses.
     """
     seen = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")) \
         .withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules)) \
         .withColumn("words", address_words(F.col("host"), F.col("path")))
-    seen = written(seen, "judged-addresses")
     unwanted = F.arrays_overlap("words", F.array(*[F.lit(f"host:{w}") for w in unwanted_words]).cast("array<string>"))
-    labelled = seen.select("words", ((F.col("listed.verdict") == "block")
-                                     | (F.col("listed").isNull() & unwanted)).alias("blocked"))
-    mined = written(mine_rules(labelled, min_support, min_confidence), "mined-url-rules")
-    open_sets = seen.where("listed is null").select("words").distinct()
+    seen = written(seen.withColumn("label", F.coalesce("listed.verdict", F.when(unwanted, "block"))), "judged-addresses")
+    mined = written(mine_rules(seen.select("words", (F.col("label") == "block").alias("blocked")), min_confidence),
+                    "mined-url-rules")
+    open_sets = seen.where("label is null").select("words").distinct()
     # Written, so that the join deals out both sides anew and can split the pages of a common host.
     blocked = written(fitting_sets(open_sets, mined), "blocked-word-sets") \
         .select(F.col("words").alias("_words"), F.lit("block").alias("_mined"))
     return seen.join(blocked, F.col("words") == F.col("_words"), "left") \
         .select("page_id", "host", "path", F.col("listed.rule").alias("rule"),
-                F.coalesce("listed.verdict", "_mined", F.lit("allow")).alias("verdict"))
+                F.coalesce("label", "_mined", F.lit("allow")).alias("verdict"))
