@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpsignal.llm.sampling import labelled_sample
+from pumpsignal.llm.sampling import sample_of_each
 
 FIT_ROWS = 20_000
 MODEL_WORDS = 60_000
@@ -128,8 +128,9 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, fit_rows: int = FIT_ROWS, model_words: int = MODEL_WORDS) -> LanguageModel:
     """Model from ``labelled`` (text, lang), rows with a NULL in either left out.
 
-    About ``fit_rows`` rows are read, and the ``model_words`` most frequent (language,
-    word) pairs of them are kept.
+    About ``fit_rows`` rows are read, and ``model_words`` (language, word) pairs of them are
+    kept: the most frequent word of each language, then the second of each, and so on.
+    So a rare language is learned as well.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,8 +142,10 @@ def fit_language_model(labelled: DataFrame, fit_rows: int = FIT_ROWS, model_word
                                    "n": pa.array(list(seen.values()), pa.int64())})
 
     usable = labelled.select("text", "lang").where("text is not null and lang is not null")
-    top = labelled_sample(usable, fit_rows).mapInArrow(count, "lang string, word string, n long") \
-        .groupBy("lang", "word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "word").limit(model_words)
+    counts = sample_of_each(usable, "lang", fit_rows).mapInArrow(count, "lang string, word string, n long") \
+        .groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = counts.withColumn("place", place).orderBy("place", "lang").limit(model_words).select("lang", "word", "n")
     return LanguageModel([tuple(r) for r in top.collect()])
 
 
