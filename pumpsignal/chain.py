@@ -77,17 +77,22 @@ class Chain:
 
     @cached_property
     def universe(self) -> DataFrame:
-        """Mentioned coins, one row each, written once: exchange selection reads it twice."""
-        return silver.coin_universe(self.silver, self.inputs.candles).checkpoint()
+        """Mentioned coins, one row each."""
+        return silver.coin_universe(self.silver, self.inputs.candles)
 
     @cached_property
     def selected(self) -> DataFrame:
         return market.select_exchange(self.candles, self.universe, market.listings(self.inputs.candles))
 
+    @cached_property
+    def minute_bars(self) -> DataFrame:
+        """Hourly bars made from minute candles."""
+        return self._before_hours(market.hourly_bars(self.selected))
+
     @cached_property
     def bars(self) -> DataFrame:
-        """Hourly bars, written once: buckets, features, scores and the panel all read them."""
-        return self._before_hours(market.hourly_bars(self.selected)).checkpoint()
+        """The market history, written once: buckets, features, scores and the panel all read it."""
+        return self.minute_bars.checkpoint()
 
     @cached_property
     def buckets(self) -> DataFrame:
@@ -124,9 +129,15 @@ class Chain:
     def fused(self) -> DataFrame:
         return fused.fused_panel(self.market_stand_in, self.social)
 
+    @cached_property
+    def panel(self) -> DataFrame:
+        """The fused panel, written once for jobs that read it several times."""
+        return self.fused.checkpoint()
+
     @cached_property
     def risk(self) -> DataFrame:
-        return risk.stand_in_risk(self.fused)
+        """Scored from the market rows: the panel has the same rows and anomaly scores."""
+        return risk.stand_in_risk(self.market_stand_in)
 
     @cached_property
     def hype(self) -> DataFrame:
@@ -138,10 +149,9 @@ class Chain:
 
     @cached_property
     def robust(self) -> DataFrame:
-        """The panel and the joined rows are written once, as each is read several times."""
-        panel = self.fused.checkpoint()
-        boosted = risk.hype_boost(risk.stand_in_risk(panel), fused.recent_hype(panel))
-        return risk.robust_scores(risk.fusion_rows(panel, self.bars, boosted).checkpoint())
+        """The joined rows are written once, as they are read several times."""
+        boosted = risk.hype_boost(risk.stand_in_risk(self.panel), fused.recent_hype(self.panel))
+        return risk.robust_scores(risk.fusion_rows(self.panel, self.bars, boosted).checkpoint())
 
     @cached_property
     def pump(self) -> DataFrame:
@@ -154,8 +164,17 @@ class Chain:
 
     @cached_property
     def targets(self) -> DataFrame:
-        return sequences.horizon_targets(self.fused)
+        return sequences.horizon_targets(self.market_stand_in)
 
     @cached_property
     def split(self) -> DataFrame:
         return sequences.train_val_split(self.targets)
+
+
+class HistoryChain(Chain):
+    """The same tables over a longer market history: archived hourly candles fill the hours without minute candles."""
+
+    @cached_property
+    def bars(self) -> DataFrame:
+        minute = self.minute_bars.checkpoint()
+        return market.with_archive(minute, market.archive_bars(self.inputs.hour_candles)).checkpoint()

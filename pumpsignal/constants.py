@@ -39,20 +39,20 @@ PAIR_QUOTES = ["USDT", "USD", "BTC", "ETH", "BNB"]
 
 # Crypto emoji and the words that replace them, applied in this order.
 CRYPTO_EMOJI = [
-    ("\U0001F680", "rocket"),      # rocket
-    ("\U0001F48E", "diamond"),     # gem stone
-    ("\U0001F64C", "hands"),       # raising hands
-    ("\U0001F438", "frog"),        # frog
-    ("\U0001F415", "dog"),         # dog
-    ("\U0001F436", "dog"),         # dog face
-    ("\U0001F4C8", "chart up"),    # chart increasing
-    ("\U0001F525", "fire"),        # fire
-    ("\U0001F911", "money"),       # money-mouth face
-    ("\U0001F7E2", "green"),       # green circle
-    ("\U0001F534", "red"),         # red circle
-    ("\U0001F319", "moon"),        # crescent moon
-    ("\U0001F315", "moon"),        # full moon
-    ("\U0001F4C9", "chart down"),  # chart decreasing
+    ("🚀", "rocket"),      # rocket
+    ("💎", "diamond"),     # gem stone
+    ("🙌", "hands"),       # raising hands
+    ("🐸", "frog"),        # frog
+    ("🐕", "dog"),         # dog
+    ("🐶", "dog"),         # dog face
+    ("📈", "chart up"),    # chart increasing
+    ("🔥", "fire"),        # fire
+    ("🤑", "money"),       # money-mouth face
+    ("🟢", "green"),       # green circle
+    ("🔴", "red"),         # red circle
+    ("🌙", "moon"),        # crescent moon
+    ("🌕", "moon"),        # full moon
+    ("📉", "chart down"),  # chart decreasing
 ]
 
 # Label-request settings of the chat labelling batch.

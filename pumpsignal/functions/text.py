@@ -1,20 +1,15 @@
 """Crypto-aware text clean-up as Spark column expressions.
 
-Every step is a built-in expression except the naming of uncommon emoji, which
-needs the Unicode character database and runs as a vectorised pandas helper on
-only the rows that hold such emoji.
+Every step is a built-in expression, so no text leaves the JVM.  The names of
+uncommon emoji come from the Unicode character database as one constant map.
 """
 
 from __future__ import annotations
 
-import re
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from pumpsignal.constants import CRYPTO_EMOJI, PAIR_QUOTES
 
@@ -29,7 +24,6 @@ EDGE_WHITESPACE = rf"(?U)^[{_WS}]+|[{_WS}]+$"
 # Emoji blocks whose characters are named by the Unicode database.
 _EMOJI_RANGES = [(0x1F000, 0x1FAFF), (0x2600, 0x27BF), (0x2300, 0x23FF), (0x2B00, 0x2BFF)]
 _EMOJI_CLASS = "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in _EMOJI_RANGES)
-_PY_EMOJI = re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in _EMOJI_RANGES) + "]️?")
 
 # Letters without a canonical decomposition that still have an obvious ASCII base.
 _EXTRA_FOLDS = {"ı": "i", "ø": "o", "Ø": "O", "đ": "d", "Đ": "D", "ł": "l", "Ł": "L", "ħ": "h",
@@ -60,24 +54,33 @@ def _fold_table() -> tuple[str, str]:
 _FOLD_FROM, _FOLD_TO = _fold_table()
 
 
-def _emoji_name(match: re.Match) -> str:
-    ch = match.group(0)[0]
-    name = unicodedata.name(ch, "")
-    return f" {name.lower().replace(' ', '_')} " if name else " "
+def _emoji_names() -> str:
+    """Every named character of the emoji blocks with its name, as text for ``str_to_map``."""
+    chars = [chr(c) for a, b in _EMOJI_RANGES for c in range(a, b + 1)]
+    return ",".join(f"{c}={unicodedata.name(c).lower().replace(' ', '_')}" for c in chars if unicodedata.name(c, ""))
 
 
-@pandas_udf(T.StringType())
-def _name_emoji(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else _PY_EMOJI.sub(_emoji_name, t))
+_EMOJI_NAMES = _emoji_names()
 
 
 def emoji_to_words(text: Column) -> Column:
-    """Fixed crypto emoji become words with a space on each side; other emoji their names."""
+    """Fixed crypto emoji become words with a space on each side; other emoji their names.
+
+    Only texts that hold other emoji are cut up and looked up.
+    """
     out = text
     for emoji, word in CRYPTO_EMOJI:
         out = F.replace(out, F.lit(emoji), F.lit(f" {word} "))
-    has_other = out.rlike(f"[{_EMOJI_CLASS}]")
-    return F.when(has_other, _name_emoji(F.when(has_other, out))).otherwise(out)
+    emoji = f"[{_EMOJI_CLASS}]"
+    parts = F.split(F.regexp_replace(out, rf"({emoji})\x{{FE0F}}", "$1"), f"(?={emoji})")
+    names = F.str_to_map(F.lit(_EMOJI_NAMES), F.lit(","), F.lit("="))
+
+    def named(part: Column) -> Column:
+        name = F.element_at(names, F.substring(part, 1, 1))
+        word = F.coalesce(F.concat(F.lit(" "), name, F.lit(" ")), F.lit(" "))
+        return F.when(part.rlike(f"^{emoji}"), F.concat(word, F.substring(part, 2, 1 << 30))).otherwise(part)
+
+    return F.when(out.rlike(emoji), F.array_join(F.transform(parts, named), "")).otherwise(out)
 
 
 def fold_to_ascii(text: Column) -> Column:
@@ -101,8 +104,12 @@ def split_pairs(text: Column) -> Column:
 
 
 def squash_whitespace(text: Column) -> Column:
-    """Lower-case, collapse every white-space run to one space and trim."""
-    return F.regexp_replace(F.regexp_replace(F.lower(text), WHITESPACE_RUN, " "), "^ | $", "")
+    """Lower-case, collapse every white-space run to one space and trim.
+
+    Each character is lower-cased by itself: dotted I gives one letter, and sigma has one form everywhere.
+    """
+    lowered = F.lower(F.translate(text, "İΣ", "iσ"))
+    return F.regexp_replace(F.regexp_replace(lowered, WHITESPACE_RUN, " "), "^ | $", "")
 
 
 def strip_text(text: Column) -> Column:
@@ -110,6 +117,11 @@ def strip_text(text: Column) -> Column:
     return F.regexp_replace(text, EDGE_WHITESPACE, "")
 
 
+def is_one_json(text: str) -> Column:
+    """Whether the text column holds exactly one JSON value: text before or after it, or a second value, makes it false."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1, F.lit(False))
+
+
 def normalize_text(text: Column) -> Column:
     """emoji_to_words, fold_to_ascii, strip_urls, upper, merge_spaced_tickers, split_pairs, squash."""
     out = fold_to_ascii(emoji_to_words(text))

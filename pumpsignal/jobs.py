@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpsignal import schemas
-from pumpsignal.chain import Chain
+from pumpsignal.chain import Chain, HistoryChain
 from pumpsignal.constants import HEADS
 from pumpsignal.functions import text as T
 from pumpsignal.operators.keyed import create_if_absent, insert_if_absent, read_table, rewrite_rows, upsert
-from pumpsignal.plans import (anomaly, classifier, evaluate, forecast, fused, labels, market, ocr, reports,
+from pumpsignal.plans import (anomaly, classifier, coordination, evaluate, forecast, fused, labels, market, outcomes, reports,
                               risk, sequences, silver, social)
 from pumpsignal.session import configure, lasting_folder, run_folder
 from pumpsignal.sources import csvio, messages
@@ -271,12 +271,6 @@ def explain_messages(spark, base):
     return classifier.explain_messages(model, c.silver)
 
 
-def extract_image_text(spark, base):
-    """Fragments of every image file from the built-in printable-text engine."""
-    c = _chain(spark, base)
-    return ocr.extract_image_text(c.inputs.image_files, {"printable": lambda: ocr.printable_runs})
-
-
 # ------------------------------------------------------------------ social signals
 
 def social_gold_hourly(spark, base):
@@ -326,30 +320,30 @@ def select_exchange(spark, base):
 
 
 def hourly_bars(spark, base):
-    return _chain(spark, base).bars
+    return _chain(spark, base).minute_bars
 
 
 def bar_returns(spark, base):
-    return market.bar_returns(_chain(spark, base).bars)
+    return market.bar_returns(_chain(spark, base).minute_bars)
 
 
 def market_features_hourly(spark, base):
     c = _chain(spark, base)
     path = f"{run_folder(spark, 'market')}/market_features_hourly"
-    table = market.write_market_features(spark, path, market.market_features(c.bars))
+    table = market.write_market_features(spark, path, market.market_features(c.minute_bars))
     market.latest_rows(table).show(5, truncate=False)
     return table
 
 
 def latest_market_rows(spark, base):
-    return market.latest_rows(market.market_features(_chain(spark, base).bars))
+    return market.latest_rows(market.market_features(_chain(spark, base).minute_bars))
 
 
 def refresh_market_features(spark, base, cutoff: str = CUTOFF):
     stored = _chain(spark, base, hours_before=cutoff)
     path = f"{run_folder(spark, 'market')}/market_features_hourly"
-    market.write_market_features(spark, path, market.market_features(stored.bars))
-    return market.refresh_market_features(spark, path, _chain(spark, base).bars)
+    market.write_market_features(spark, path, market.market_features(stored.minute_bars))
+    return market.refresh_market_features(spark, path, _chain(spark, base).minute_bars)
 
 
 def liquidity_buckets(spark, base):
@@ -386,18 +380,55 @@ def market_gold_hourly(spark, base):
     return market.write_market_gold(spark, path, c.market_gold)
 
 
+def backfill_market_gold(spark, base):
+    """Market gold over the archived months too; buckets, forest and scores are fitted over the whole history."""
+    c = HistoryChain(spark, base)
+    folder = run_folder(spark, "market-history")
+    c.forest.write.parquet(f"{folder}/forest/nodes")
+    c.scaler.write.parquet(f"{folder}/forest/scaler")
+    return market.write_market_history(spark, f"{folder}/market_gold_history", c.market_gold)
+
+
+# ------------------------------------------------------------------ outcomes
+
+def pump_warning_lead(spark, base):
+    """How early each known pump was warned of; a summary per signal is written beside it."""
+    c = HistoryChain(spark, base)
+    pumps = outcomes.pump_starts(c.inputs.pump_events)
+    signals = outcomes.warning_signals(c.panel, c.robust).checkpoint()
+    folder = run_folder(spark, "warnings")
+    outcomes.warning_leads(signals, pumps).write.parquet(f"{folder}/leads")
+    leads = spark.read.parquet(f"{folder}/leads")
+    outcomes.warning_summary(leads, signals, pumps).write.parquet(f"{folder}/summary")
+    return leads
+
+
+def call_outcomes(spark, base):
+    """Price moves around every coin call; a summary per channel is written beside them."""
+    c = HistoryChain(spark, base)
+    folder = run_folder(spark, "calls")
+    outcomes.call_outcomes(c.labelled_silver, c.bars).write.parquet(f"{folder}/outcomes")
+    calls = spark.read.parquet(f"{folder}/outcomes")
+    outcomes.call_summary(calls).write.parquet(f"{folder}/channels")
+    return calls
+
+
+def coordinated_calls(spark, base):
+    return coordination.coordinated_calls(coordination.burst_posts(_chain(spark, base).silver))
+
+
 # ------------------------------------------------------------------ fused panel
 
 def join_market_social(spark, base):
     c = _chain(spark, base)
-    return fused.join_market_social(c.bars, c.social).select(
+    return fused.join_market_social(c.minute_bars, c.social).select(
         "coin", "exchange", "hour_ts", "close_last", "hype_score", "coin_reveal_score", "entropy_mean",
         "msg_velocity", "total_msg_count", "has_social")
 
 
 def quiet_hours(spark, base):
     c = _chain(spark, base)
-    return fused.quiet_hours(fused.join_market_social(c.bars, c.social))
+    return fused.quiet_hours(fused.join_market_social(c.minute_bars, c.social))
 
 
 def fused_gold(spark, base):
@@ -630,7 +661,28 @@ def risk_asof_anomaly(spark, base):
 
 def high_water_marks(spark, base):
     c = _chain(spark, base)
-    return reports.high_water_marks(c.social, c.bars).select("layer", "coin", "exchange", "last_hour")
+    return reports.high_water_marks(c.social, c.minute_bars).select("layer", "coin", "exchange", "last_hour")
+
+
+def gold_table_inventory(spark, base):
+    """Create the gold tables if absent, fill each from those before it, and list their columns with missing values."""
+    c = _chain(spark, base)
+    folder = run_folder(spark, "gold")
+    for name, schema in schemas.GOLD_TABLES.items():
+        create_if_absent(spark, f"{folder}/{name}", schema)
+
+    def fill(name: str, rows: DataFrame) -> DataFrame:
+        key = market.BAR_KEY if name == "market_gold_hourly" else ["coin", "hour_ts"]
+        return upsert(spark, f"{folder}/{name}", rows, key, schemas.GOLD_TABLES[name])
+
+    social_rows = fill("social_gold_hourly", c.social)
+    fill("market_gold_hourly", c.market_gold)
+    panel = fill("fused_gold", fused.fused_panel(c.market_stand_in, social_rows))
+    boosted = risk.hype_boost(fill("risk_gold", risk.stand_in_risk(panel)), fused.recent_hype(panel))
+    fill("fusion_gold", risk.linear_fusion(boosted, panel))
+    fill("pump_risk_gold", risk.pump_risk(risk.robust_scores(risk.fusion_rows(panel, c.bars, boosted).checkpoint())))
+    return reports.table_inventory({name: read_table(spark, f"{folder}/{name}", schema)
+                                    for name, schema in schemas.GOLD_TABLES.items()})
 
 
 def layer_counts(spark, base):

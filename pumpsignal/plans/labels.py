@@ -16,7 +16,7 @@ from pumpsignal.constants import (CLASSES, LABEL_REQUEST, LABEL_SAMPLE_FRACTION,
                                   REASON_MAX_CHARS)
 from pumpsignal.functions.ids import request_id, split_request_id
 from pumpsignal.functions.scores import entropy, logits_complete, softmax, top_class
-from pumpsignal.functions.text import strip_text
+from pumpsignal.functions.text import is_one_json, strip_text
 from pumpsignal.operators.ordering import exact_quantiles, global_row_number
 from pumpsignal.sources.messages import latest_copies
 
@@ -127,8 +127,8 @@ def parse_label_lines(lines: DataFrame, remap_legacy: bool = True, cut: int | No
     has_choices = F.coalesce(F.size("_choices") > 0, F.lit(False))
     content_text = F.col("_content").isNotNull() & (_vtype("_content") == "STRING")
     content_str = F.variant_get("_content", "$", "string")
-    data = F.try_parse_json(content_str)
-    df = df.withColumn("_data", F.when(has_choices & content_text, data))
+    df = df.withColumn("_text", F.when(has_choices & content_text, content_str)) \
+        .withColumn("_data", F.when(is_one_json("_text"), F.try_parse_json("_text")))
     data_obj = F.col("_data").isNotNull() & _vtype("_data").startswith("OBJECT")
     raw_label = F.variant_get("_data", "$.label", "variant")
     label_present = raw_label.isNotNull()

@@ -47,8 +47,12 @@ def ingest_candles(raw: DataFrame) -> DataFrame:
 
 
 def write_candles(candles: DataFrame, path: str) -> None:
-    """Candle table partitioned by coin and exchange, so per-coin reads prune files."""
-    candles.write.mode("overwrite").partitionBy("coin", "exchange").parquet(path)
+    """Candle table partitioned by coin and exchange, so per-coin reads prune files.
+
+    Each task gets neighbouring series, or a stretch of time of a large one.  Files then
+    number about the tasks plus the series, and Spark sizes the tasks by the data.
+    """
+    candles.repartitionByRange("coin", "exchange", "ts").write.mode("overwrite").partitionBy("coin", "exchange").parquet(path)
 
 
 def candle_lookback(candles: DataFrame, now: str, days: int = 60) -> DataFrame:
@@ -90,6 +94,31 @@ def hourly_bars(candles: DataFrame) -> DataFrame:
         F.sum("volume").alias("volume_sum"))
 
 
+def archive_bars(archived: DataFrame) -> DataFrame:
+    """Hourly bars of archived USDT candles from the known exchanges, repeated rows counted once; coin names keep their case."""
+    rows = archived.where(F.col("pair").endswith("/USDT") & F.col("exchange").isin(EXCHANGE_PRIORITY)).distinct()
+    return hourly_bars(rows.select(F.expr("left(pair, length(pair) - 5)").alias("coin"), "exchange",
+                                   F.timestamp_millis("ts_ms").alias("ts"), "open", "high", "low", "close", "volume"))
+
+
+def archive_of_choice(bars: DataFrame, archive: DataFrame, priority: list[str] = EXCHANGE_PRIORITY) -> DataFrame:
+    """The archive bars that belong to the history of each coin: those of one exchange.
+
+    A coin with minute-built ``bars`` stays on their exchange; any other takes the first by priority that has bars.
+    """
+    rank = F.array_position(F.array(*map(F.lit, priority)), F.col("exchange"))
+    chosen = archive.groupBy("coin").agg(F.min_by("exchange", rank).alias("_first")) \
+        .join(bars.select("coin", F.col("exchange").alias("_traded")).distinct(), "coin", "left") \
+        .select("coin", F.coalesce("_traded", "_first").alias("exchange"))
+    return archive.join(chosen, ["coin", "exchange"], "left_semi")
+
+
+def with_archive(bars: DataFrame, archive: DataFrame) -> DataFrame:
+    """Minute-built bars (source 'minute') and the archive bars of coin-hours that they lack ('archive')."""
+    gaps = archive_of_choice(bars, archive).join(bars.select("coin", "hour_ts"), ["coin", "hour_ts"], "left_anti")
+    return bars.withColumn("source", F.lit("minute")).unionByName(gaps.withColumn("source", F.lit("archive")))
+
+
 def bar_returns(bars: DataFrame) -> DataFrame:
     """Simple and log return against the previous bar of the coin-exchange (rows, not hours)."""
     prev = F.lag("close_last").over(_series())
@@ -152,3 +181,9 @@ def market_base(bars: DataFrame, buckets: DataFrame) -> DataFrame:
 def write_market_gold(spark, path: str, rows: DataFrame) -> DataFrame:
     create_if_absent(spark, path, schemas.MARKET_GOLD_HOURLY)
     return upsert(spark, path, rows, BAR_KEY, schemas.MARKET_GOLD_HOURLY)
+
+
+def write_market_history(spark, path: str, rows: DataFrame) -> DataFrame:
+    """Market gold rows with their source; a minute-built row that arrives later replaces the archive's."""
+    create_if_absent(spark, path, schemas.MARKET_HISTORY)
+    return upsert(spark, path, rows, ["coin", "hour_ts"], schemas.MARKET_HISTORY)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,19 @@ def layer_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column: its place, type, the table's rows and the column's missing values."""
+    def listed(name: str, table: DataFrame) -> DataFrame:
+        nulls = table.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_{i}")
+                                                              for i, c in enumerate(table.columns)])
+        columns = [F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                            F.lit(f.dataType.simpleString().upper()).alias("column_type"), F.col("_rows").alias("row_count"),
+                            F.col(f"_{i}").alias("null_count")) for i, f in enumerate(table.schema)]
+        return nulls.select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)))
+
+    return reduce(DataFrame.unionByName, [listed(name, table) for name, table in tables.items()])
+
+
 def explanation_rows(social: DataFrame, anomaly_weights: DataFrame, importance: DataFrame,
                      contributions: DataFrame) -> DataFrame:
     """Four JSON explanations per coin-hour, joined fully so any one of them creates the row."""

@@ -36,9 +36,9 @@ def expanding_zscore(fused: DataFrame) -> DataFrame:
 
 
 def future_max(fused: DataFrame) -> DataFrame:
-    """Max if_score over this row and the next three; 0 unless all four rows exist."""
+    """Max non-NULL if_score over this row and the next three; 0 unless all four rows exist."""
     ahead = _coin().rowsBetween(0, 3)
-    return fused.select("coin", "hour_ts", F.when(F.count("if_score").over(ahead) == 4,
+    return fused.select("coin", "hour_ts", F.when(F.count(F.lit(1)).over(ahead) == 4,
                                                   F.max("if_score").over(ahead))
                         .otherwise(F.lit(0.0)).alias("future_if_max"))
 
@@ -65,7 +65,7 @@ def training_sequences(fused: DataFrame, length: int = WINDOW_LENGTH, horizon: i
     A window holding a NaN or NULL fails the job when the rows are computed.
     """
     ahead = _coin().rowsBetween(0, horizon - 1)
-    fmax = F.when(F.count("if_score").over(ahead) == horizon, F.max("if_score").over(ahead)).otherwise(0.0)
+    fmax = F.when(F.count(F.lit(1)).over(ahead) == horizon, F.max("if_score").over(ahead)).otherwise(0.0)
     df = _panel(fused).withColumn("_fmax", fmax).withColumn("x", _window_x(length)) \
         .withColumn("y", F.lead("_fmax", 1).over(_coin()).cast("float"))
     df = df.filter((F.col("_r") >= length) & (F.col("_r") <= F.col("_n") - (horizon + 1)))
@@ -76,14 +76,17 @@ def training_sequences(fused: DataFrame, length: int = WINDOW_LENGTH, horizon: i
                      F.col("_n").alias("coin_rows"))
 
 
-def horizon_targets(fused: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
-    """Max raw if_score over the next 1, 3 and 6 rows for each training window with 6 rows ahead."""
-    df = _panel(fused).select("coin", "hour_ts", "if_score", "_r", "_n")
+def horizon_targets(rows: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
+    """Max raw if_score over the next 1, 3 and 6 rows for each training window with 6 rows ahead.
+
+    ``rows`` needs only ``coin``, ``hour_ts`` and ``if_score``.
+    """
+    df = rows.select("coin", "hour_ts", "if_score", F.row_number().over(_coin()).alias("_r"),
+                     F.count(F.lit(1)).over(_all()).alias("_n"))
     df = df.withColumn("y_1h", F.lead("if_score", 1).over(_coin())) \
         .withColumn("y_3h", F.max("if_score").over(_coin().rowsBetween(1, 3))) \
         .withColumn("y_6h", F.max("if_score").over(_coin().rowsBetween(1, 6)))
-    df = df.filter((F.col("_r") >= length) & (F.col("_r") <= F.col("_n") - 5)
-                   & (F.col("_r") + 6 <= F.col("_n")))
+    df = df.filter((F.col("_r") >= length) & (F.col("_r") + 6 <= F.col("_n")))
     return df.select("coin", "hour_ts", *[F.col(c).cast("float").alias(c) for c in ["y_1h", "y_3h", "y_6h"]])
 
 

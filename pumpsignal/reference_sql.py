@@ -341,7 +341,7 @@ FUSED_GOLD_SQL = _with(*FUSED_CTES) + "SELECT * FROM fused"
 RECENT_HYPE_SQL = _with(*RISK_CTES) + "SELECT coin, hour_ts, max_hype_last_3h FROM hype"
 
 FUTURE_MAX_SQL = _with(*FUSED_CTES) + """SELECT coin, hour_ts,
-  CASE WHEN count(if_score) OVER w = 4 THEN max(if_score) OVER w ELSE 0.0 END AS future_if_max
+  CASE WHEN count(*) OVER w = 4 THEN max(if_score) OVER w ELSE 0.0 END AS future_if_max
 FROM fused WINDOW w AS (PARTITION BY coin ORDER BY hour_ts ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)"""
 
 _FEATURE_NAMES = ["hype_score", "coin_reveal_score", "entropy_mean", "msg_velocity", "social_pressure", "return",

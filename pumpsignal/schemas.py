@@ -23,6 +23,8 @@ IMAGE_FILES = struct(("path", _S), ("modification_time", _TS), ("length", _L),
 OCR_FRAGMENTS = struct(("image_path", _S), ("engine", _S), ("pos", _I), ("text", _S))
 COIN_SYMBOLS = struct(("symbol", _S), ("name", _S), ("listed_at", _TS))
 
+PUMP_EVENTS = struct(("event_id", _L), ("coin", _S), ("started_at", _TS), ("source", _S))
+
 INPUTS = {
     "chat_messages": CHAT_MESSAGES,
     "candles": CANDLES,
@@ -32,6 +34,8 @@ INPUTS = {
     "ocr_fragments": OCR_FRAGMENTS,
     "coin_symbols": COIN_SYMBOLS,
 }
+# Archived hourly candles and known pumps, which only the jobs over the long history read.
+HISTORY_INPUTS = {"hour_candles": CANDLES, "pump_events": PUMP_EVENTS}
 
 BRONZE = struct(("channel", _S), ("message_id", _L), ("message_ts", _TS), ("fetch_ts", _TS),
                 ("raw_text", _S), ("image_path", _S), ("from_id", _L), ("reply_to_msg_id", _L),
@@ -52,6 +56,7 @@ MARKET_GOLD_HOURLY = struct(("hour_ts", _TS), ("coin", _S), ("exchange", _S), ("
                             ("high_max", _D), ("low_min", _D), ("close_last", _D), ("volume_sum", _D),
                             ("return", _D), ("log_return", _D), ("hl_range", _D),
                             ("liquidity_bucket", _S), ("log_volume", _D), ("if_score", _D))
+MARKET_HISTORY = T.StructType(MARKET_GOLD_HOURLY.fields + [T.StructField("source", _S)])
 FUSED_GOLD = struct(("hour_ts", _TS), ("coin", _S), ("hype_score", _D), ("coin_reveal_score", _D),
                     ("entropy_mean", _D), ("msg_velocity", _D), ("social_pressure", _D),
                     ("return", _D), ("log_return", _D), ("hl_range", _D), ("market_stress", _D),
@@ -69,3 +74,12 @@ SEQUENCES = struct(("coin", _S), ("hour_ts", _TS), ("x", T.ArrayType(T.ArrayType
                    ("y", T.FloatType()))
 ANOMALY_ALERTS = struct(("coin", _S), ("hour_ts", _TS), ("end_ts", _TS), ("alert_rows", _L), ("trigger", _S),
                         ("peak_risk", _D), ("peak_if_score", _D))
+# The gold tables by name, in the order in which each can be filled from those before it.
+GOLD_TABLES = {
+    "social_gold_hourly": SOCIAL_GOLD_HOURLY,
+    "market_gold_hourly": MARKET_GOLD_HOURLY,
+    "fused_gold": FUSED_GOLD,
+    "risk_gold": RISK_GOLD,
+    "fusion_gold": FUSION_GOLD,
+    "pump_risk_gold": PUMP_RISK_GOLD,
+}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpsignal import schemas
+from pumpsignal.functions.text import is_one_json, strip_text
 
 
 def parse_time(text: Column) -> Column:
@@ -13,10 +14,32 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(text))
 
 
+def _landed_lines(spark, path: str) -> DataFrame:
+    """Non-blank lines of landed files as ``row`` (the declared columns), ``damaged`` and ``file``."""
+    schema = f"{schemas.CHAT_MESSAGES.toDDL()}, _damage STRING"
+    lines = spark.read.text(path).where(strip_text(F.col("value")) != "")
+    row = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_damage"})
+    return lines.select(row.alias("row"), F.input_file_name().alias("file"), is_one_json("value").alias("_whole")) \
+        .select("row", "file", (F.col("row._damage").isNotNull() | ~F.col("_whole")).alias("damaged"))
+
+
 def read_message_jsonl(spark, path: str, strict: bool = True) -> DataFrame:
-    """Read landed message JSON lines with the declared schema; bad lines fail or are skipped."""
-    mode = "FAILFAST" if strict else "DROPMALFORMED"
-    return spark.read.schema(schemas.CHAT_MESSAGES).option("mode", mode).json(path)
+    """Landed message files of JSON lines with the declared schema; blank lines are skipped.
+
+    A damaged line (cut off, not JSON, more than one object, or a value of the wrong type) fails the
+    strict reading; the lenient one leaves out that line alone.
+    """
+    lines = _landed_lines(spark, path)
+    good = ~F.col("damaged")
+    if strict:
+        good = F.when(F.col("damaged"), F.raise_error(F.concat(F.lit("damaged line in "), F.col("file"))).cast("boolean")) \
+            .otherwise(F.lit(True))
+    return lines.where(good).select(*[f"row.{c}" for c in schemas.CHAT_MESSAGES.fieldNames()])
+
+
+def skipped_lines(spark, path: str) -> DataFrame:
+    """Lines that the lenient reading leaves out, counted by file; files without any are not listed."""
+    return _landed_lines(spark, path).where("damaged").groupBy("file").agg(F.count(F.lit(1)).alias("skipped"))
 
 
 def typed_messages(log: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pumpsignal.session import configure
 def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``{base}/{name}.parquet`` with its declared schema (column pruning still applies)."""
     configure(spark)
-    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spark.read.schema((schemas.INPUTS | schemas.HISTORY_INPUTS)[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
 class Inputs:
@@ -22,6 +22,6 @@ class Inputs:
         self.base = base
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.INPUTS:
+        if name in schemas.INPUTS or name in schemas.HISTORY_INPUTS:
             return read_input(self.spark, self.base, name)
         raise AttributeError(name)
