@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpsignal.llm import decontaminate, exact_dedup, jaccard_join, language, packing, page_text, quality, \
-    secrets, token_files, url_rules
+from pumpsignal.llm import decontaminate, exact_dedup, jaccard_join, language, likelihood, packing, page_text, \
+    quality, secrets, token_files, url_rules
 from pumpsignal.session import configure, run_folder
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -92,3 +92,10 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 or more of their four-word shingles."""
     return jaccard_join.similar_groups(_table(spark, folder, "documents"), shingle=4, similarity=(85, 100))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each document under word counts and under a byte model, both learnt from nine tenths of them."""
+    scored = likelihood.score_texts(_table(spark, folder, "documents"), _fold(10) != 0)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+                         "bits_per_byte")
