@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpsignal.llm import decontaminate, exact_dedup, jaccard_join, language, likelihood, packing, page_text, \
-    quality, secrets, token_files, url_rules
+    periodic_runs, quality, ranked_terms, secrets, token_files, url_rules
 from pumpsignal.session import configure, run_folder
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -99,3 +99,19 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     scored = likelihood.score_texts(_table(spark, folder, "documents"), _fold(10) != 0)
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
                          "bits_per_byte")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs it has, the one with the most periods, and checksums of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs)
+    best = F.expr("array_max(transform(runs, r -> struct(r.length / r.period as n, -r.start as s, -r.period as p, r.length as length)))")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("_best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_best.s")).alias("start"), "_best.length",
+        (-F.col("_best.p")).alias("period"), F.expr("1000 * _best.length div -_best.p").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return ranked_terms.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), best=20)
