@@ -513,6 +513,15 @@ def fit_quantile_heads(spark, base):
     return spark.read.parquet(f"{folder}/weights")
 
 
+def walk_forward_forecast(spark, base):
+    """Forecast losses month by month on hours after the training data; the weights of each month are saved."""
+    c = HistoryChain(spark, base)
+    targets = sequences.horizon_targets(c.panel)
+    scores, weights = forecast.walk_forward(spark, c.panel, sequences.training_sequences(c.panel), targets)
+    weights.write.parquet(f"{run_folder(spark, 'walk-forward')}/weights")
+    return scores
+
+
 # ------------------------------------------------------------------ risk
 
 def score_risk_history(spark, base):
