@@ -10,7 +10,8 @@ Documents with equal sets are one node, however many there are.  The smallest no
 signature leads all that have it.  The exact similarity is taken among the followers of
 each leader: any two nodes that share a signature share its leader.  Many followers are cut
 into blocks, and each pair of blocks is compared by itself.  Before any text is sent there,
-counts of shingles by hash range rule out the nodes that cannot link to another.  Links
+counts of shingles by hash range rule out the nodes that cannot link to another: first few
+counts for all, then more for those that are left.  Nodes that are joined already are not compared again.  Links
 leave a comparison as a spanning forest, never as all pairs.
 """
 
@@ -34,6 +35,7 @@ from pumpsignal.llm.components import components
 BLOCK_NODES, BLOCK_SHINGLES = 1000, 2_000_000
 _REMEMBERED = 1_000_000  # nodes a task knows to have given
 _GROWTH = 1.6  # of band sizes
+_COARSE, _FINE = 8, 11  # bits of a hash that tell its range, in the first and the second filter
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -77,9 +79,9 @@ def node_of(features: np.ndarray) -> int:
     return int(_mix(total).view(np.int64)[0])
 
 
-def range_counts(features: np.ndarray) -> bytes:
-    """How many hashes lie in each of 256 equal ranges, one byte each; 255 stands for more as well."""
-    counts = np.bincount((features >> np.uint64(56)).astype(np.int64), minlength=256)
+def range_counts(features: np.ndarray, bits: int = _COARSE) -> bytes:
+    """How many hashes lie in each of ``2 ** bits`` equal ranges, one byte each; 255 stands for more as well."""
+    counts = np.bincount((features >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
@@ -147,6 +149,17 @@ def _sets(size: int):
     return run
 
 
+def _fine_counts(size: int):
+    """The texts' ``range_counts`` in many ranges, which tell long texts apart."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(t, size) for t in batch["text"].to_pylist()]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                                   "found": pa.array([node_of(s) for s in sets], pa.int64()),
+                                   "counts": pa.array([range_counts(s, _FINE) for s in sets], pa.binary())})
+    return run
+
+
 def _signature_rows(size: int, signatures: Signatures):
     """(signature, node) rows, those of an equal set once within a task's chunk."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,6 +305,36 @@ def _by_cell(rows: DataFrame) -> DataFrame:
     return rows.repartition("leader", "left", "right").sortWithinPartitions("leader", "left", "right")
 
 
+def _wanted(docs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Documents that ``cells`` name, and perhaps a few more."""
+    name = "_maybe"
+    return key_filter(cells.select("doc_id").distinct(), "doc_id").mark(docs, F.col("doc_id"), name).where(name).drop(name)
+
+
+def _in_cells(docs: DataFrame, cells: DataFrame) -> DataFrame:
+    """``docs`` joined to each row of ``cells`` that names them."""
+    return docs.join(cells.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").eqNullSafe(F.col("_doc"))).drop("_doc")
+
+
+def _links(docs: DataFrame, cells: DataFrame, compare) -> DataFrame:
+    """Components of the nodes that ``compare`` links within any of ``cells``.
+
+    Near copies follow many leaders together.  So each node is compared under its smallest leader first, and
+    then only in the cells that are not yet in one component.
+    """
+    def compared(cells: DataFrame, name: str) -> DataFrame:
+        rows = _in_cells(_wanted(docs, cells), cells).select("leader", "left", "right", "node", "text")
+        return written(_by_cell(rows).mapInArrow(compare, "a long, b long"), name)
+
+    smallest = cells.groupBy("node").agg(F.min("leader").alias("leader"))
+    links = compared(written(cells.join(smallest, ["node", "leader"]), "first-comparisons"), "first-links")
+    joined = cells.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    cell = ["leader", "left", "right"]
+    split = joined.groupBy(*cell).agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select(*cell)
+    rest = written(cells.join(split, cell), "other-comparisons")
+    return components(links.union(compared(rest, "other-links")))
+
+
 def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -311,14 +354,11 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
     rows = docs.select("text").mapInArrow(_signature_rows(shingle, Signatures(part, whole)), "signature long, node long")
     near = rows.select("node", F.min("node").over(Window.partitionBy("signature")).alias("leader")) \
         .where("node != leader").distinct()
-    cells = written(_by_cell(_cells(written(near, "near"), nodes)).mapInArrow(
-        _may_link(part, whole), "leader long, left int, right int, node long, doc_id long"), "comparisons")
-
-    name = "_maybe"
-    wanted = key_filter(cells.select("doc_id").distinct(), "doc_id").mark(docs, F.col("doc_id"), name).where(name).drop(name)
-    compared = _by_cell(wanted.join(cells.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").eqNullSafe(F.col("_doc")))
-                        .select("leader", "left", "right", "node", "text"))
-    links = components(compared.mapInArrow(_compare(shingle, part, whole), "a long, b long"))
+    cell = "leader long, left int, right int, node long, doc_id long"
+    cells = written(_by_cell(_cells(written(near, "near"), nodes)).mapInArrow(_may_link(part, whole), cell), "likely-comparisons")
+    fine = _wanted(docs, cells).mapInArrow(_fine_counts(shingle), "doc_id long, n_shingles long, found long, counts binary")
+    cells = written(_by_cell(_in_cells(fine, cells).where("found = node")).mapInArrow(_may_link(part, whole), cell), "comparisons")
+    links = _links(docs, cells, _compare(shingle, part, whole))
 
     linked = links.join(nodes, "node")
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
