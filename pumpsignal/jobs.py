@@ -19,7 +19,7 @@ from pumpsignal.functions import text as T
 from pumpsignal.operators.keyed import create_if_absent, insert_if_absent, read_table, rewrite_rows, upsert
 from pumpsignal.plans import (anomaly, classifier, coordination, evaluate, forecast, fused, labels, market, outcomes, reports,
                               risk, sequences, silver, social)
-from pumpsignal.session import configure, lasting_folder, run_folder
+from pumpsignal.session import configure, lasting_folder, path_exists, run_folder
 from pumpsignal.sources import csvio, messages
 
 # Default parameters of the jobs that take a cutoff or a date range.
@@ -239,6 +239,16 @@ def _saved_classifier(spark, rows) -> str:
     return path
 
 
+def _classifier_in_use(spark, base) -> PipelineModel:
+    """The saved classifier of a data folder; it is only fitted if its labels or messages are new."""
+    folder = lasting_folder(configure(spark), "classifier", [f"{base}/{name}.parquet" for name in ("chat_messages", "label_lines")])
+    if not path_exists(spark, f"{folder}/saved/_SUCCESS"):
+        rows = classifier.training_rows(_chain(spark, base).merged_labels).checkpoint()
+        classifier.fit_classifier(rows.filter("message_id % 5 != 0")).write().overwrite().save(f"{folder}/model")
+        spark.range(1).write.mode("overwrite").parquet(f"{folder}/saved")
+    return PipelineModel.load(f"{folder}/model")
+
+
 def fit_message_classifier(spark, base):
     """Held-out predictions of the classifier learnt from the labels; the model is saved."""
     rows = classifier.training_rows(_chain(spark, base).merged_labels).checkpoint()
@@ -255,20 +265,34 @@ def classifier_holdout_accuracy(spark, base):
 def score_message_text(spark, base, model_path: str | None = None):
     """Scores of every message from its text by a saved classifier, written like those of score_messages.
 
-    Without ``model_path`` a classifier is first learnt from the labels and saved.
+    Without ``model_path`` it is the data folder's own, which later calls find saved.
     """
     c = _chain(spark, base)
-    path = model_path or _saved_classifier(spark, classifier.training_rows(c.merged_labels).checkpoint())
-    scored = labels.score_messages(classifier.score_texts(PipelineModel.load(path), c.bronze))
+    model = PipelineModel.load(model_path) if model_path else _classifier_in_use(spark, base)
+    scored = labels.score_messages(classifier.score_texts(model, c.bronze))
     messages.write_jsonl(scored, f"{run_folder(spark, 'scores')}/message_scores")
     return scored
 
 
 def explain_messages(spark, base):
-    c = _chain(spark, base)
-    rows = classifier.training_rows(c.merged_labels)
-    model = classifier.fit_classifier(rows.filter(~(F.col("message_id") % 5 == 0)))
-    return classifier.explain_messages(model, c.silver)
+    return classifier.explain_messages(_classifier_in_use(spark, base), _chain(spark, base).silver)
+
+
+def _social_hours(spark, base) -> DataFrame:
+    named = _chain(spark, base).silver.where(F.size("detected_coins") > 0).checkpoint()
+    return classifier.explain_hours(classifier.token_weights(_classifier_in_use(spark, base), named), named)
+
+
+def explain_social_hours(spark, base):
+    """The words behind each coin-hour's chat signal, also upserted as JSON into the explanation table."""
+    folder = run_folder(spark, "explain")
+    _social_hours(spark, base).write.parquet(f"{folder}/social_hours")
+    hours = spark.read.parquet(f"{folder}/social_hours")
+    rows = reports.text_json(hours)
+    for name in ("if_explain", "lstm_explain", "fusion_explain"):
+        rows = rows.withColumn(name, F.lit(None).cast("string"))
+    risk.write_keyed(spark, f"{folder}/explain_gold", rows, schemas.EXPLAIN_GOLD)
+    return hours
 
 
 # ------------------------------------------------------------------ social signals
@@ -606,7 +630,7 @@ def latest_explanation(spark, base):
 def store_explanations(spark, base):
     c = _chain(spark, base)
     anomaly_weights = anomaly.explain_anomalies(c.scaled, c.forest)
-    rows = reports.explanation_rows(c.social, anomaly_weights, _importance(spark, base),
+    rows = reports.explanation_rows(reports.text_json(_social_hours(spark, base)), anomaly_weights, _importance(spark, base),
                                     risk.fusion_contributions(c.pump))
     folder = run_folder(spark, "explain")
     return reports.store_explanations(spark, f"{folder}/explain_gold", f"{folder}/lstm_explain_gold", rows)
@@ -653,7 +677,8 @@ def anomaly_alerts(spark, base):
     """Alert episodes, stored by coin and first hour, so that a rerun over a stored table adds none twice."""
     timeline = _timeline(_chain(spark, base)).checkpoint()
     alerts = evaluate.anomaly_alerts(timeline, evaluate.alert_thresholds(timeline))
-    return insert_if_absent(spark, f"{run_folder(spark, 'alerts')}/anomaly_alerts", alerts, ["coin", "hour_ts"],
+    folder = lasting_folder(configure(spark), "alerts", [f"{base}/{name}.parquet" for name in schemas.INPUTS])
+    return insert_if_absent(spark, f"{folder}/anomaly_alerts", alerts, ["coin", "hour_ts"],
                             schemas.ANOMALY_ALERTS, "hour_ts")
 
 

@@ -230,8 +230,8 @@ def explain_anomalies(scaled: DataFrame, nodes: DataFrame, sample: int = FOREST_
                 if not m.any():
                     continue
                 xb = x[m]
-                stacked = (xb[:, None, :] * masks[None, :, :]).reshape(-1, k)
-                values[m] = _path_scores(np.nan_to_num(stacked), arrays, sample).reshape(-1, len(subsets))
+                stacked = np.where(masks[None, :, :] > 0, xb[:, None, :], 0.0).reshape(-1, k)  # missing values stay, as in scoring
+                values[m] = _path_scores(stacked, arrays, sample).reshape(-1, len(subsets))
             weights = np.zeros((n, k))
             for i in range(k):
                 for s in subsets:

@@ -16,7 +16,8 @@ def risk_series(boosted: DataFrame, coins: DataFrame) -> DataFrame:
     """Boosted q90_3h of the chosen coins (exact names, semi join) in time order, numbered per coin."""
     rows = boosted.join(coins.select("coin").distinct(), "coin", "left_semi")
     w = Window.partitionBy("coin").orderBy("hour_ts")
-    return rows.select("coin", F.row_number().over(w).cast("bigint").alias("pos"), "hour_ts", "q90_3h")
+    return rows.select("coin", F.row_number().over(w).cast("bigint").alias("pos"), "hour_ts", "q90_3h") \
+        .orderBy("coin", "hour_ts")
 
 
 def risk_asof_anomaly(boosted: DataFrame, fused: DataFrame) -> DataFrame:
@@ -62,12 +63,15 @@ def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [listed(name, table) for name, table in tables.items()])
 
 
-def explanation_rows(social: DataFrame, anomaly_weights: DataFrame, importance: DataFrame,
+def text_json(hours: DataFrame) -> DataFrame:
+    """The strongest tokens of each coin-hour as a JSON list, by class and rank."""
+    tokens = F.array_sort(F.collect_list(F.struct("label", "rank", "token", "weight", "messages")))
+    return hours.groupBy("coin", "hour_ts").agg(F.to_json(tokens).alias("bert_explain"))
+
+
+def explanation_rows(text: DataFrame, anomaly_weights: DataFrame, importance: DataFrame,
                      contributions: DataFrame) -> DataFrame:
-    """Four JSON explanations per coin-hour, joined fully so any one of them creates the row."""
-    text = social.select("coin", "hour_ts", F.to_json(F.struct("hype_score", "coin_reveal_score", "outcome_score",
-                                                               "noise_score", "entropy_mean", "total_msg_count"))
-                         .alias("bert_explain"))
+    """Four JSON explanations per coin-hour (``text`` from ``text_json``), joined fully so any one of them creates the row."""
     anom = anomaly_weights.groupBy("coin", "hour_ts").agg(
         F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("feature", "weight"))))).alias("if_explain"))
     lstm = importance.groupBy("coin", "hour_ts").agg(

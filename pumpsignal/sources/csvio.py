@@ -15,10 +15,9 @@ SOCIAL_COLUMNS = schemas.SOCIAL_GOLD_HOURLY.fieldNames()
 def export_social_csv(social: DataFrame, path: str) -> None:
     """One headed CSV file of the nine columns ordered by coin then hour (times naive UTC).
 
-    A single ordered file needs one writer; the sort before it is still range
-    partitioned across the cluster.
+    A single ordered file needs one writer, which sorts the rows it writes and spills what does not fit.
     """
-    social.select(*SOCIAL_COLUMNS).orderBy("coin", "hour_ts").coalesce(1).write.mode("overwrite") \
+    social.select(*SOCIAL_COLUMNS).repartition(1).sortWithinPartitions("coin", "hour_ts").write.mode("overwrite") \
         .option("header", True).option("timestampFormat", CSV_TIME).csv(path)
 
 

@@ -23,7 +23,9 @@ def stream_silver(spark: SparkSession, landing: str, silver_path: str, checkpoin
         .option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = silver.build_silver(messages.bronze(batch, first=True), images, fragments, symbols)
+        paths = batch.select("image_path").where("image_path is not null").distinct()
+        own = fragments.join(paths, "image_path", "left_semi")  # only the batch's images are merged
+        rows = silver.build_silver(messages.bronze(batch, first=True), images, own, symbols)
         silver.write_silver(spark, silver_path, rows)
 
     query = stream.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint) \

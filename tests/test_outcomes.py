@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from pumpsignal import schemas
-from pumpsignal.plans import anomaly, coordination, market, outcomes
+from pumpsignal.plans import anomaly, classifier, coordination, market, outcomes
 from pumpsignal.session import run_folder
 from tests.compare import spark_rows
 
@@ -112,3 +112,14 @@ def test_bursts_break_after_an_hour_of_silence(spark):
     assert {tuple(r) for r in coordination.coordinated_calls(coordination.burst_posts(silver)).collect()} == want
     again = silver.orderBy("clean_text", "channel").repartition(5)
     assert {tuple(r) for r in coordination.coordinated_calls(coordination.burst_posts(again)).collect()} == want
+
+
+def test_hours_are_explained_by_words_whatever_their_case(spark):
+    weights = spark.createDataFrame([("c", 1, "noise", 0, "Buy", 0.2), ("c", 1, "noise", 1, "buy", 0.1), ("c", 2, "noise", 0, "BUY", -0.1),
+                                     ("c", 2, "noise", 1, "zec", -0.5), ("c", 3, "noise", 0, "buy", 9.0)],
+                                    "channel string, message_id long, label string, pos int, token string, weight double")
+    silver = spark.createDataFrame([("c", 1, hour(1, 5), ["A", "B"]), ("c", 2, hour(1, 50), ["A"]), ("c", 3, hour(1), [])],
+                                   "channel string, message_id long, message_ts timestamp, detected_coins array<string>")
+    got = classifier.explain_hours(weights, silver).collect()
+    assert {(r["coin"], r["rank"]): (r["token"], round(r["weight"], 6), r["messages"]) for r in got} == {
+        ("A", 1): ("zec", -0.5, 1), ("A", 2): ("buy", 0.2, 2), ("B", 1): ("buy", 0.3, 1)}
