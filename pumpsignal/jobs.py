@@ -17,8 +17,8 @@ from pumpsignal.chain import Chain, HistoryChain
 from pumpsignal.constants import HEADS
 from pumpsignal.functions import text as T
 from pumpsignal.operators.keyed import create_if_absent, insert_if_absent, read_table, rewrite_rows, upsert
-from pumpsignal.plans import (anomaly, classifier, coordination, evaluate, forecast, fused, labels, market, outcomes, reports,
-                              risk, sequences, silver, social)
+from pumpsignal.plans import (anomaly, classifier, coordination, drift, evaluate, forecast, fused, labels, market, outcomes,
+                              reports, risk, sequences, silver, social, threads, tuning)
 from pumpsignal.session import configure, lasting_folder, path_exists, run_folder
 from pumpsignal.sources import csvio, messages
 
@@ -121,6 +121,19 @@ def explode_coins(spark, base):
     return silver.explode_coins(_chain(spark, base).silver)
 
 
+def thread_coins(spark, base):
+    """Coins that replies inherit from their thread; the hourly social table with these mentions is written beside them."""
+    c = _chain(spark, base)
+    folder = run_folder(spark, "threads")
+    replies = c.bronze.select("channel", "message_id", "reply_to_msg_id")
+    messages_ = c.silver.select("channel", "message_id", "message_ts", "detected_coins").join(replies, ["channel", "message_id"])
+    threads.inherited_coins(messages_.checkpoint()).write.parquet(f"{folder}/inherited")
+    inherited = spark.read.parquet(f"{folder}/inherited")
+    social.write_social_gold(spark, f"{folder}/social_gold_hourly",
+                             social.social_hourly(threads.with_inherited(c.labelled_silver, inherited)))
+    return inherited
+
+
 def coin_universe(spark, base):
     return _chain(spark, base).universe
 
@@ -347,6 +360,12 @@ def hourly_bars(spark, base):
     return _chain(spark, base).minute_bars
 
 
+def candle_refetch_list(spark, base):
+    c = _chain(spark, base)
+    newest = c.inputs.candles.agg(F.max("ts_ms")).first()[0]
+    return market.refetch_list(c.minute_bars.checkpoint(), market.archive_bars(c.inputs.hour_candles), c.universe, newest)
+
+
 def bar_returns(spark, base):
     return market.bar_returns(_chain(spark, base).minute_bars)
 
@@ -441,8 +460,35 @@ def coordinated_calls(spark, base):
     return coordination.coordinated_calls(coordination.burst_posts(_chain(spark, base).silver))
 
 
+def channel_rings(spark, base):
+    return coordination.channel_rings(coordination.burst_posts(_chain(spark, base).silver))
+
+
+def price_pumps(spark, base):
+    """Pumps found from price and volume alone; listed pumps that prices do not show are written beside them."""
+    c = HistoryChain(spark, base)
+    known = outcomes.pump_starts(c.inputs.pump_events)
+    folder = run_folder(spark, "price-pumps")
+    outcomes.price_pumps(c.bars).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    outcomes.doubtful_pumps(found, known).write.parquet(f"{folder}/doubtful")
+    return outcomes.add_known(found, known)
+
+
+def tune_fusion_weights(spark, base):
+    """Hand-set and fitted weights of the pump probability with their losses; saved for ``risk.pump_risk``."""
+    c = HistoryChain(spark, base)
+    path = f"{run_folder(spark, 'fusion')}/weights"
+    tuning.tune_weights(tuning.pump_targets(c.robust, outcomes.pump_starts(c.inputs.pump_events))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------------ fused panel
 
+def feature_drift(spark, base):
+    return drift.feature_drift(HistoryChain(spark, base).panel)
+
+
 def join_market_social(spark, base):
     c = _chain(spark, base)
     return fused.join_market_social(c.minute_bars, c.social).select(

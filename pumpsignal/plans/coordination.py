@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpsignal.functions.text import normalize_text
+from pumpsignal.operators.components import components
 
 
 def burst_posts(silver: DataFrame, gap_minutes: int = 60) -> DataFrame:
@@ -36,3 +37,30 @@ def coordinated_calls(posts: DataFrame) -> DataFrame:
         F.max("last_ts").alias("end_ts"), F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("channels"),
         F.min(F.struct("first_ts", "channel")).alias("_lead")).where("channels >= 2") \
         .select("text", "start_ts", "end_ts", "messages", "channels", F.col("_lead.channel").alias("first_channel"))
+
+
+def channel_rings(posts: DataFrame, least_shared: int = 3) -> DataFrame:
+    """Channels linked by shared bursts, directly or through others; one row per channel in a ring.
+
+    Two channels are linked when they share ``least_shared`` bursts or more, and these are at least
+    half of the bursts of the channel that is in fewer.  Channels of exactly the same bursts, such as
+    plain mirrors, are known by a 128-bit fingerprint; one of them is compared with the others.
+    """
+    calls = coordinated_calls(posts).select("text", "start_ts", "first_channel") \
+        .withColumn("burst", F.monotonically_increasing_id()).checkpoint()
+    members = posts.join(calls, ["text", "start_ts"]) \
+        .select("burst", "channel", (F.col("channel") == F.col("first_channel")).cast("long").alias("_led")).checkpoint()
+    channels = members.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("bursts"), F.sum("_led").alias("led"), F.bit_xor(F.xxhash64("burst")).alias("_x"),
+        F.bit_xor(F.xxhash64("burst", F.lit("second"))).alias("_y")).checkpoint()
+    able = channels.where(F.col("bursts") >= least_shared)
+    mirrors = able.groupBy("_x", "_y", "bursts").agg(F.min("channel").alias("a"))
+    same = able.join(mirrors, ["_x", "_y", "bursts"]).select("a", F.col("channel").alias("b")).where("a != b")
+    compared = members.join(mirrors.select(F.col("a").alias("channel"), "bursts"), "channel").select("burst", "channel", "bursts")
+    left = compared.select("burst", F.col("channel").alias("a"), F.col("bursts").alias("_of_a"))
+    right = compared.select("burst", F.col("channel").alias("b"), F.col("bursts").alias("_of_b"))
+    shared = left.join(right, "burst").where("a < b").groupBy("a", "b", "_of_a", "_of_b").agg(F.count(F.lit(1)).alias("_shared"))
+    links = shared.where((F.col("_shared") >= least_shared) & (2 * F.col("_shared") >= F.least("_of_a", "_of_b"))).select("a", "b")
+    rings = components(links.union(same)).select(F.col("node").alias("channel"), F.col("component").alias("ring"))
+    sizes = rings.groupBy("ring").agg(F.count(F.lit(1)).alias("ring_channels"))
+    return rings.join(sizes, "ring").join(channels, "channel").select("channel", "ring", "ring_channels", "bursts", "led")

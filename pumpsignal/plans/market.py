@@ -119,6 +119,23 @@ def with_archive(bars: DataFrame, archive: DataFrame) -> DataFrame:
     return bars.withColumn("source", F.lit("minute")).unionByName(gaps.withColumn("source", F.lit("archive")))
 
 
+def refetch_list(bars: DataFrame, archive: DataFrame, universe: DataFrame, newest_ms: int | None, days: int = 60) -> DataFrame:
+    """Stretches of hours in which a mentioned coin was traded by the ``archive``, but has no minute-built bar.
+
+    The last ``days`` up to ``newest_ms`` (epoch milliseconds) count.  A stretch ends at the next minute-built
+    bar; hours without trades do not end it.
+    """
+    newest = F.timestamp_millis(F.lit(newest_ms).cast("bigint"))
+    missing = archive_of_choice(bars, archive).join(universe.select("coin"), "coin", "left_semi") \
+        .where((F.col("volume_sum") > 0) & F.col("hour_ts").between(newest - F.make_dt_interval(days=F.lit(days)), newest)) \
+        .join(bars.select("coin", "hour_ts"), ["coin", "hour_ts"], "left_anti").select("coin", "hour_ts", "exchange", "volume_sum")
+    both = missing.unionByName(bars.select("coin", "hour_ts"), allowMissingColumns=True)
+    passed = F.count_if(F.col("exchange").isNull()).over(Window.partitionBy("coin").orderBy("hour_ts"))
+    return both.withColumn("_passed", passed).where("exchange is not null").groupBy("coin", "exchange", "_passed") \
+        .agg(F.min("hour_ts").alias("from_hour"), F.max("hour_ts").alias("to_hour"), F.count(F.lit(1)).alias("missing_hours"),
+             F.sum("volume_sum").alias("missed_volume")).drop("_passed")
+
+
 def bar_returns(bars: DataFrame) -> DataFrame:
     """Simple and log return against the previous bar of the coin-exchange (rows, not hours)."""
     prev = F.lag("close_last").over(_series())

@@ -1,8 +1,8 @@
-"""What came of it: were known pumps warned of in time, and what did prices do around coin calls?"""
+"""What came of it: which pumps do prices show, were known ones warned of in time, and what followed coin calls?"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpsignal.functions.scores import pump_logit
@@ -35,7 +35,7 @@ def warning_signals(panel: DataFrame, robust: DataFrame) -> DataFrame:
                 F.coalesce(F.col("value") - F.element_at("_lines", own) > 1e-6, F.lit(False)).alias("warns"))
 
 
-def _hours_before(pumps: DataFrame) -> DataFrame:
+def hours_before(pumps: DataFrame) -> DataFrame:
     """The hours in which a warning of each pump counts, with their distance to its start."""
     return pumps.select("coin", "start_hour", F.explode(F.sequence(F.lit(1), F.lit(WARNING_HOURS))).alias("lead")) \
         .withColumn("hour_ts", _hours_off(F.col("start_hour"), -F.col("lead")))
@@ -43,7 +43,7 @@ def _hours_before(pumps: DataFrame) -> DataFrame:
 
 def warning_leads(signals: DataFrame, pumps: DataFrame) -> DataFrame:
     """Per pump and signal, the distance of the earliest warning in the six hours before it, or why there is none."""
-    wanted = _hours_before(pumps).select("*", F.explode(F.array(*map(F.lit, WARNING_QUANTILES))).alias("signal"))
+    wanted = hours_before(pumps).select("*", F.explode(F.array(*map(F.lit, WARNING_QUANTILES))).alias("signal"))
     found = wanted.join(signals, ["coin", "hour_ts", "signal"], "left").groupBy("coin", "start_hour", "signal") \
         .agg(F.max(F.when(F.col("warns"), F.col("lead"))).alias("lead_hours"), F.count("value").alias("_values"))
     outcome = F.when(F.col("lead_hours").isNotNull(), "warned").when(F.col("_values") > 0, "missed").otherwise("not covered")
@@ -52,7 +52,7 @@ def warning_leads(signals: DataFrame, pumps: DataFrame) -> DataFrame:
 
 def warning_summary(leads: DataFrame, signals: DataFrame, pumps: DataFrame) -> DataFrame:
     """Per signal: pumps by outcome, the median lead, and the share of warning hours that no pump follows in time."""
-    pumped = _hours_before(pumps).select("coin", "hour_ts", F.lit(1).alias("_pumped")).distinct()
+    pumped = hours_before(pumps).select("coin", "hour_ts", F.lit(1).alias("_pumped")).distinct()
     idle = signals.where("warns").join(pumped, ["coin", "hour_ts"], "left").groupBy("signal") \
         .agg(F.avg(F.col("_pumped").isNull().cast("double")).alias("idle_warning_share"))
     counts = [F.count_if(F.col("outcome") == o).alias(o.replace(" ", "_")) for o in ("warned", "missed", "not covered")]
@@ -95,3 +95,41 @@ def call_summary(outcomes: DataFrame) -> DataFrame:
         median = exact_quantiles(outcomes, ["channel"], column, {f"median_{column}": 0.5}, ["message_id", "coin"])
         out = out.join(median, "channel", "left")
     return out
+
+
+def price_pumps(bars: DataFrame) -> DataFrame:
+    """Pumps that price and volume show by themselves: coin, start_hour, end_hour, base, rise.
+
+    A bar spikes when its high and its volume stand out from the coin's bars of the 12 clock hours
+    before it, so later bars never change the answer.  Spikes up to six hours apart are one pump.
+    """
+    hour = F.unix_seconds("hour_ts")
+    before = Window.partitionBy("coin").orderBy(hour).rangeBetween(-12 * 3600, -1)
+    spikes = bars.select("coin", "hour_ts", "high_max", "volume_sum", F.count(F.lit(1)).over(before).alias("_bars"),
+                         F.avg("close_last").over(before).alias("_close"), F.avg("volume_sum").over(before).alias("_volume")) \
+        .where((F.col("_bars") >= 6) & (F.col("high_max") > 1.1 * F.col("_close")) & (F.col("volume_sum") > 2 * F.col("_volume")))
+    order = Window.partitionBy("coin").orderBy("hour_ts")
+    first = F.coalesce(hour - F.lag(hour).over(order) > 6 * 3600, F.lit(True))
+    return spikes.withColumn("_first", first.cast("int")).withColumn("_pump", F.sum("_first").over(order)).groupBy("coin", "_pump") \
+        .agg(F.min("hour_ts").alias("start_hour"), F.max("hour_ts").alias("end_hour"), F.min_by("_close", "hour_ts").alias("base"),
+             F.max("high_max").alias("_peak")) \
+        .select("coin", "start_hour", "end_hour", "base", (F.try_divide("_peak", "base") - 1).alias("rise"))
+
+
+def _listed_as(listed: DataFrame, found: DataFrame) -> Column:
+    """A listed pump is the found one if it starts within the six hours before it or while it lasts."""
+    return (listed["coin"] == found["coin"]) & (listed["listed_hour"] >= _hours_off(found["start_hour"], F.lit(-6))) \
+        & (listed["listed_hour"] <= found["end_hour"])
+
+
+def add_known(found: DataFrame, pumps: DataFrame) -> DataFrame:
+    """``found`` price pumps with ``known``: whether the list of pumps has them."""
+    listed = pumps.select("coin", F.col("start_hour").alias("listed_hour"))
+    known = found.join(listed, _listed_as(listed, found), "left_semi").select("coin", "start_hour", F.lit(True).alias("known"))
+    return found.join(known, ["coin", "start_hour"], "left").select(*found.columns, F.coalesce("known", F.lit(False)).alias("known"))
+
+
+def doubtful_pumps(found: DataFrame, pumps: DataFrame) -> DataFrame:
+    """Listed pumps (coin, listed_hour) that no price pump matches."""
+    listed = pumps.select("coin", F.col("start_hour").alias("listed_hour"))
+    return listed.join(found, _listed_as(listed, found), "left_anti")

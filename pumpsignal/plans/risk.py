@@ -79,9 +79,15 @@ def robust_scores(rows: DataFrame, mad_floor: float | None = None) -> DataFrame:
     return z.select("coin", "hour_ts", "z_lstm", "z_if", "z_social")
 
 
-def pump_risk(z: DataFrame) -> DataFrame:
-    """sigmoid(1.8*z_lstm + 1.2*z_if + 1.0*z_social); NULL if any z is NULL."""
+def pump_risk(z: DataFrame, tuned: dict[str, float] | None = None) -> DataFrame:
+    """sigmoid(1.8*z_lstm + 1.2*z_if + 1.0*z_social); NULL if any z is NULL.
+
+    ``tuned`` gives other weights: intercept, w_lstm, w_if and w_social, as weight tuning saves them.
+    """
     logit = pump_logit(F.col("z_lstm"), F.col("z_if"), F.col("z_social"))
+    if tuned:
+        logit = sum((F.lit(tuned[w]) * F.col(z) for w, z in (("w_lstm", "z_lstm"), ("w_if", "z_if"), ("w_social", "z_social"))),
+                    F.lit(tuned["intercept"]))
     return z.select("hour_ts", "coin", sigmoid(logit).alias("pump_probability"), "z_lstm", "z_if", "z_social")
 
 
