@@ -1,10 +1,10 @@
 """Judge web addresses by listed rules, and by rules mined from labelled addresses.
 
 A listed rule is a host and the start of a path; it holds for the host and all its
-subdomains, and the longest that fits decides.  Where none fits, a host with an unwanted
-word is blocked.  Other addresses go to mined rules: FP-growth finds combinations of
-words that recur in blocked addresses, and those count that are nearly always blocked
-among all addresses.  They are matched through an inverted index from word to rule.
+subdomains, and the longest that fits decides.  Where none fits, mined rules do: FP-growth
+finds combinations of words that recur in blocked addresses, and those count that are
+nearly always blocked among all addresses.  They are matched through an inverted index
+from word to rule.
 """
 
 from __future__ import annotations
@@ -47,38 +47,47 @@ def address_words(host: Column, path: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, min_confidence: float = 0.9) -> DataFrame:
-    """Rules (rule_id, words, confidence) from ``labelled`` (words, blocked) that also fit addresses not labelled as blocked.
+    """Rules (rule_id, words, confidence): combinations of words whose addresses are labelled as blocked.
 
-    ``blocked`` may be NULL for unlabelled addresses; they count against a rule.  A rule
-    in too few blocked addresses to outweigh a single other one cannot reach the
-    confidence, which gives the least number of rows whatever the size of the table.
-    Combinations with a word that is a rule by itself add nothing and are left out.
+    ``labelled`` has words, blocked (NULL for unlabelled addresses, which count against a rule) and
+    judged (whether rules are to judge the address).  Words that no judged address has make no rule.
+    The support is a number of rows, whatever the size of the table: a rule in too few blocked addresses
+    to outweigh a single other one cannot reach the confidence, unless it fits blocked ones only.
+
+    Each blocked address gives FP-growth two baskets: the words that are nearly always blocked by
+    themselves, and the others.  A combination across both would add nothing to the single word.  Of
+    words that always occur together one is enough, which keeps long addresses from doubling the
+    combinations with each word.
     """
     least = math.ceil(min_confidence / (1 - min_confidence) - 1e-9) if min_confidence < 1 else 1
-    sets = written(labelled.groupBy("words").agg(F.count(F.lit(1)).alias("rows"), F.count_if("blocked").alias("bad")),
-                   "address-word-sets")
-    words = written(sets.select(F.explode("words").alias("word"), "rows", "bad").groupBy("word")
-                    .agg(F.sum("rows").alias("rows"), F.sum("bad").alias("bad")).where(F.col("bad") >= least), "blocked-words")
-    sure = F.col("bad") >= min_confidence * F.col("rows")
-    unsure = words.where(~sure)
-    reduced = written(sets.where("bad > 0").select("words", F.explode("words").alias("word")).join(unsure.select("word"), "word")
-                      .groupBy("words").agg(F.collect_set("word").alias("items")).where("size(items) > 1"), "unsure-words")
-    items = written(labelled.where("blocked").join(reduced, "words").select("items"), "blocked-items")
-    singles = words.where(sure).select(F.array("word").alias("words"), "rows", "bad")
-    found = singles
-    if (n := items.count()) >= least:
-        frequent = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n).fit(items).freqItemsets.where("size(items) > 1")
+    sets = written(labelled.groupBy("words").agg(F.count(F.lit(1)).alias("rows"), F.count_if("blocked").alias("bad"),
+                                                 F.count_if("judged").alias("judged")), "address-word-sets")
+    same_addresses = ["rows", "bad", "sets", "addresses"]
+    words = written(sets.select(F.explode("words").alias("word"), "rows", "bad", "judged", F.xxhash64("words").alias("address"))
+                    .groupBy("word").agg(F.sum("rows").alias("rows"), F.sum("bad").alias("bad"), F.sum("judged").alias("judged"),
+                                         F.count(F.lit(1)).alias("sets"), F.bit_xor("address").alias("addresses"))
+                    .where("bad > 0 and judged > 0").groupBy(*same_addresses).agg(F.min("word").alias("word"))
+                    .withColumn("sure", F.col("bad") >= min_confidence * F.col("rows")), "blocked-words")
+    baskets = sets.where("bad > 0").select("words", "bad", F.explode("words").alias("word")) \
+        .join(words.where(F.col("bad") >= least).select("word", "sure"), "word") \
+        .groupBy("words", "bad", "sure").agg(F.collect_set("word").alias("items")).where("sure or size(items) > 1")
+    items = written(baskets.select("items", F.explode(F.sequence(F.lit(1).cast("long"), "bad")).alias("copy")).select("items"),
+                    "blocked-items")
+    # Words of fewer rows than the support are counted: they fit blocked addresses only.
+    found = words.where(F.col("sure") & (F.col("bad") < least)).select(F.array("word").alias("words"), "rows", "bad")
+    if n := items.count():
+        frequent = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n).fit(items).freqItemsets
         # Each combination meets only the addresses that have its rarest word.
-        placed = frequent.select("items", "freq", F.explode("items").alias("word")).join(unsure, "word") \
-            .groupBy("items", "freq").agg(F.min(F.struct("rows", "word")).alias("rarest"))
+        placed = frequent.select("items", "freq", F.explode("items").alias("word")).join(words, "word") \
+            .groupBy("items", "freq").agg(F.min(F.struct("rows", "word")).alias("rarest"), F.bool_or("sure").alias("sure")) \
+            .where("not sure or size(items) = 1")
         placed = written(placed.select("items", "freq", F.col("rarest.word").alias("word")), "frequent-words")
-        found = singles.union(
+        found = found.union(
             sets.select("words", "rows", F.explode("words").alias("word")).join(placed, "word")
             .where(F.size(F.array_except("items", "words")) == 0)
             .groupBy("items", "freq").agg(F.sum("rows").alias("rows")).select("items", "rows", "freq").where(
                 F.col("freq") >= min_confidence * F.col("rows")))
-    return found.where("rows > bad").select(F.xxhash64(F.array_sort("words")).alias("rule_id"), "words",
-                                            (F.col("bad") / F.col("rows")).alias("confidence"))
+    return found.select(F.xxhash64(F.array_sort("words")).alias("rule_id"), "words", (F.col("bad") / F.col("rows")).alias("confidence"))
 
 
 def fitting_sets(sets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -92,21 +101,24 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted_word
                min_confidence: float = 0.9) -> DataFrame:
     """One row per page (page_id, url): page_id, host, path, rule, verdict.
 
-    Listed rules decide first, then hosts with an ``unwanted_words`` entry as a word are
-    blocked.  Both are the labels for mining.  Without any fitting rule the verdict is
-    ``allow``, also for NULL and malformed addresses.
+    Listed rules decide first, and mined rules where none fits.  Addresses that a listed rule blocks and
+    those with an ``unwanted_words`` entry as a word of the host are the blocked ones to learn from.  Where
+    a listed rule allows such a host, the two labels disagree and the address teaches nothing.  Without any
+    fitting rule the verdict is ``allow``, also for NULL and malformed addresses.
     """
     seen = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")) \
         .withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules)) \
         .withColumn("words", address_words(F.col("host"), F.col("path")))
     unwanted = F.arrays_overlap("words", F.array(*[F.lit(f"host:{w}") for w in unwanted_words]).cast("array<string>"))
-    seen = written(seen.withColumn("label", F.coalesce("listed.verdict", F.when(unwanted, "block"))), "judged-addresses")
-    mined = written(mine_rules(seen.select("words", (F.col("label") == "block").alias("blocked")), min_confidence),
-                    "mined-url-rules")
-    open_sets = seen.where("label is null").select("words").distinct()
+    seen = written(seen, "judged-addresses")
+    labelled = seen.withColumn("unwanted", unwanted).where("not (unwanted and listed.verdict <=> 'allow')") \
+        .select("words", F.coalesce(F.col("listed.verdict") == "block", F.when(F.col("unwanted"), True)).alias("blocked"),
+                F.col("listed").isNull().alias("judged"))
+    mined = written(mine_rules(labelled, min_confidence), "mined-url-rules")
+    open_sets = seen.where("listed is null").select("words").distinct()
     # Written, so that the join deals out both sides anew and can split the pages of a common host.
     blocked = written(fitting_sets(open_sets, mined), "blocked-word-sets") \
         .select(F.col("words").alias("_words"), F.lit("block").alias("_mined"))
     return seen.join(blocked, F.col("words") == F.col("_words"), "left") \
         .select("page_id", "host", "path", F.col("listed.rule").alias("rule"),
-                F.coalesce("label", "_mined", F.lit("allow")).alias("verdict"))
+                F.coalesce("listed.verdict", "_mined", F.lit("allow")).alias("verdict"))
