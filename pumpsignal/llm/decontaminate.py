@@ -4,9 +4,9 @@ Every run of 13 words of a benchmark item is a window.  A document can hold a wi
 only if it holds all its words, so one word of it, the rarest in the corpus, is a
 sufficient join prefix.  Neighbouring windows mostly share that word, which leaves a
 few anchors an item.  Document words join the anchors, a matching neighbour word is
-asked for in the join itself, and the few pairs left are compared word by word over a
-stretch as long as the item: an equal run around the anchor of 13 words or more (or of
-the whole of a shorter item) is a hit.
+asked for in the join itself, and the few pairs left are compared word by word over the
+12 words on either side: an equal run around the anchor of 13 words or more (or of the
+whole of a shorter item) is a hit.
 
 Items are taken in blocks of at most ``block_words`` words, so that what is sent to
 every executor is bounded however large the benchmark is.
@@ -33,19 +33,26 @@ def words_of(text: Column) -> Column:
 
 
 def _anchors(items: DataFrame, doc_words: DataFrame, window: int) -> DataFrame:
-    """Rarest word of each window: word, item_id, item (its words), at (position from 0), need (run length)."""
+    """Rarest word of each window: word, item_id, item (the words around it), at (its place there), need (run length).
+
+    Every window is found from its own anchor, so ``window - 1`` words on either side are enough, and
+    what an item sends grows with its length.
+    """
+    near = window - 1
     vocabulary = items.select(F.explode("item").alias("word")).distinct()
     counts = doc_words.select(F.explode("words").alias("word")).join(F.broadcast(vocabulary), "word") \
         .groupBy("word").count()
-    places = items.select("item_id", "item", F.posexplode("item").alias("at", "word")) \
+    at = F.least("place", F.lit(near))
+    places = items.select("item_id", "item", "text", F.posexplode("item").alias("place", "word")) \
+        .select("item_id", "text", F.size("item").alias("size"), "place", "word", at.alias("at"),
+                F.slice("item", F.col("place") - at + 1, at + near + 1).alias("item")) \
         .join(counts, "word", "left").fillna(0, ["count"])
-    last_start = F.greatest(F.size("item") - window, F.lit(0))
-    starts = F.sequence(F.greatest(F.col("at") - (window - 1), F.lit(0)), F.least(F.col("at"), last_start))
-    return places.where(F.greatest(F.col("at") - (window - 1), F.lit(0)) <= F.least(F.col("at"), last_start)) \
-        .withColumn("start", F.explode(starts)) \
-        .groupBy("item_id", "item", "start").agg(F.min(F.struct("count", "word", "at")).alias("rarest")) \
-        .select("rarest.word", "item_id", "item", "rarest.at",
-                F.least(F.size("item"), F.lit(window)).alias("need")).distinct()
+    first = F.greatest(F.col("place") - near, F.lit(0))
+    last = F.least(F.col("place"), F.greatest(F.col("size") - window, F.lit(0)))
+    return places.where(first <= last).withColumn("start", F.explode(F.sequence(first, last))) \
+        .groupBy("item_id", "text", "size", "start").agg(F.min(F.struct("count", "word", "place", "at", "item")).alias("rarest")) \
+        .select("rarest.word", "item_id", "rarest.item", "rarest.at",
+                F.least("size", F.lit(window)).alias("need")).distinct()
 
 
 def _equal_run(left: Column, right: Column) -> Column:
@@ -54,7 +61,7 @@ def _equal_run(left: Column, right: Column) -> Column:
     return F.array_position(F.array_append(same, F.lit(False)), F.lit(False)) - 1
 
 
-def _hits(doc_words: DataFrame, anchors: DataFrame) -> DataFrame:
+def _hits(doc_words: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     """Equal runs (first, last; positions from 0) per document row, and one row without a run for each document."""
     # The empty word closes every document, so each also meets the one anchor that has it.
     mark = anchors.sparkSession.range(1).select(
@@ -65,11 +72,15 @@ def _hits(doc_words: DataFrame, anchors: DataFrame) -> DataFrame:
     placed = doc_words.select("*", F.posexplode(F.array_append("words", F.lit(""))).alias("pos", "doc_word"))
     near = (F.col("need") <= 1) | (F.get("words", F.col("pos") - 1) == F.col("before")) \
         | (F.get("words", F.col("pos") + 1) == F.col("after"))
-    found = placed.join(F.broadcast(anchors), (F.col("doc_word") == F.col("word")) & near)
-    back = F.least("pos", "at")
-    left = _equal_run(F.reverse(F.slice("words", F.col("pos") - back + 1, back)),
+    # Only the words around a match go on: a long document full of matches would otherwise be copied for each.
+    here = F.least("pos", F.lit(window - 1))
+    found = placed.join(F.broadcast(anchors), (F.col("doc_word") == F.col("word")) & near) \
+        .select("row", "doc_id", "n_words", "pos", "item_id", "item", "at", "need", here.alias("here"),
+                F.slice("words", F.col("pos") - here + 1, here + window).alias("around"))
+    back = F.least("here", "at")
+    left = _equal_run(F.reverse(F.slice("around", F.col("here") - back + 1, back)),
                       F.reverse(F.slice("item", F.col("at") - back + 1, back)))
-    right = _equal_run(F.slice("words", F.col("pos") + 2, F.size("item")),
+    right = _equal_run(F.slice("around", F.col("here") + 2, F.size("item")),
                        F.slice("item", F.col("at") + 2, F.size("item")))
     # No filter here: Spark would move it into the join, which then could not be compiled and would copy all
     # words of a document for each of them.
@@ -90,13 +101,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of(F.col("text")).alias("words")) \
         .withColumn("n_words", F.size("words").cast("long"))
     items = written(benchmark.select("item_id", words_of(F.col("text")).alias("item"))
-                    .where(F.size("item") > 0).distinct(), "benchmark-items")
+                    .where(F.size("item") > 0).distinct().withColumn("text", F.xxhash64("item")), "benchmark-items")
     total = items.agg(F.sum(F.size("item"))).first()[0] or 0
     blocks = max(1, -(-total // block_words))
     runs = []
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block)
-        runs.append(_hits(words, written(_anchors(part, words, window), "benchmark-anchors")))
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        runs.append(_hits(words, written(_anchors(part, words, window), "benchmark-anchors"), window))
     merged = F.aggregate(
         F.array_sort("runs"),
         F.struct(F.lit(0).cast("long").alias("total"), F.lit(-1).cast("long").alias("last")),
