@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpsignal.llm.common import free_name
+
 SLOTS_PER_KEY = 16
 MAX_SLOTS = 1 << 28
 
@@ -26,10 +28,11 @@ class KeyFilter:
     def mark(self, df: DataFrame, key: Column, name: str) -> DataFrame:
         """Add boolean ``name``: false only where ``key`` is certainly not in the set."""
         slot = _slot(key, self.slots)
-        words = F.broadcast(self.words.select(F.col("word").alias("_word"), F.col("bits").alias("_bits")))
-        return df.join(words, F.floor(slot / 64).cast("long") == F.col("_word"), "left") \
-            .withColumn(name, F.coalesce(F.getbit(F.col("_bits"), F.pmod(slot, F.lit(64)).cast("int")) == 1, F.lit(False))) \
-            .drop("_word", "_bits")
+        word, bits = free_name(df, "filter_word"), free_name(df, "filter_bits")
+        words = F.broadcast(self.words.select(F.col("word").alias(word), F.col("bits").alias(bits)))
+        return df.join(words, F.floor(slot / 64).cast("long") == F.col(word), "left") \
+            .withColumn(name, F.coalesce(F.getbit(F.col(bits), F.pmod(slot, F.lit(64)).cast("int")) == 1, F.lit(False))) \
+            .drop(word, bits)
 
 
 def _slot(key: Column, slots: int) -> Column:
@@ -47,7 +50,7 @@ def key_filter(keys: DataFrame, column: str, least: int = 1, max_slots: int = MA
 
 def without_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` is not among ``keys`` (one column of that name); only possible matches shuffle."""
-    name = "_maybe"
+    name = free_name(df, "maybe")
     marked = key_filter(keys, column).mark(df, F.col(column), name)
     return marked.where(~F.col(name)).drop(name) \
         .union(marked.where(F.col(name)).drop(name).join(keys, column, "left_anti").select(*[f"`{c}`" for c in df.columns]))
@@ -55,5 +58,5 @@ def without_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 
 def with_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` joined to ``keys`` on ``column``; only possible matches shuffle."""
-    name = "_maybe"
+    name = free_name(df, "maybe")
     return key_filter(keys, column).mark(df, F.col(column), name).where(F.col(name)).drop(name).join(keys, column)

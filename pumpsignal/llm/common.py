@@ -5,20 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpsignal.session import run_folder
-
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+from pumpsignal.session import written
 
+__all__ = ["free_name", "lower_ascii", "written"]
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared work folder and read back.
-
-    Later steps then read the same rows however often they run, also after an
-    executor is lost.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def lower_ascii(text: Column) -> Column:
