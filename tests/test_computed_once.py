@@ -15,6 +15,14 @@ def counted(df, column):
     return df.withColumn(column, F.udf(same, df.schema[column].dataType)(column)), calls
 
 
+def test_importance_is_computed_once_for_the_latest_explanation(spark, monkeypatch):
+    rows = spark.sql("select 'AB' coin, timestamp'2024-05-01' + make_interval(0, 0, 0, 0, id) hour_ts, 'return' feature, 1D importance from range(3)")
+    importance, calls = counted(rows, "hour_ts")
+    monkeypatch.setattr(jobs, "_importance", lambda *_: importance)
+    assert [(r["rank"], r["hour_ts"].hour) for r in jobs.latest_explanation(spark, "unused").collect()] == [(1, 2)]
+    assert calls.value == 3
+
+
 def test_label_requests_are_built_once_for_the_file_and_the_result(spark, tmp_path, monkeypatch):
     # messages made up for the test
     log = spark.createDataFrame([("a", i, "2024-05-01T00:00:00", f"2024-05-01T00:00:0{i}", None, "hello", None, 1, 1, None) for i in range(5)],
