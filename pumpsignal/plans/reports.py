@@ -86,6 +86,7 @@ def explanation_rows(text: DataFrame, anomaly_weights: DataFrame, importance: Da
 
 def store_explanations(spark, explain_path: str, lstm_path: str, rows: DataFrame) -> DataFrame:
     """Upsert the explanation table and fill the risk explanation table from its risk part."""
+    rows = rows.checkpoint()  # both tables are filled from them
     create_if_absent(spark, explain_path, schemas.EXPLAIN_GOLD)
     stored = upsert(spark, explain_path, rows, ["coin", "hour_ts"], schemas.EXPLAIN_GOLD)
     lstm = rows.filter(F.col("lstm_explain").isNotNull()) \

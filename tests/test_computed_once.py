@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
-from pumpsignal import jobs
-from pumpsignal.plans import labels
+from pumpsignal import jobs, schemas
+from pumpsignal.plans import labels, reports
 
 
 def counted(df, column):
@@ -23,6 +23,14 @@ def test_importance_is_computed_once_for_the_latest_explanation(spark, monkeypat
     assert calls.value == 3
 
 
+def test_explanations_are_computed_once_for_both_tables(spark, tmp_path):
+    rows = spark.sql("select 'AB' coin, timestamp'2024-05-01' hour_ts, '[]' bert_explain, '{}' if_explain, '{}' lstm_explain, '{}' fusion_explain") \
+        .select(*schemas.EXPLAIN_GOLD.fieldNames())
+    rows, calls = counted(rows, "lstm_explain")
+    assert reports.store_explanations(spark, f"{tmp_path}/all", f"{tmp_path}/risk", rows).count() == 1
+    assert calls.value == 1
+
+
 def test_label_requests_are_built_once_for_the_file_and_the_result(spark, tmp_path, monkeypatch):
     # messages made up for the test
     log = spark.createDataFrame([("a", i, "2024-05-01T00:00:00", f"2024-05-01T00:00:0{i}", None, "hello", None, 1, 1, None) for i in range(5)],
