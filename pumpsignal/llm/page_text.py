@@ -1,19 +1,22 @@
-"""Main text of web pages: what the markup names as the article, or what neighbouring pages of a host do not share.
-
-Menus, headers, footers, sidebars, notices, adverts, forms and reader comments never
-count, and where a page has an article, it alone is the text.  Pages without one are put
-in the order of host and path, so that each stands next to the page with the nearest
-address.  Its lines are aligned with that page's by longest common subsequence, and
-shared lines go: they belong to the site.
+"""Main text of web pages: what neighbouring pages of a host do not share, checked against the markup.
+
+Pages are put in the order of host and path, so that each stands next to the page with the
+nearest address.  The lines of each page are aligned with that page's by longest common
+subsequence: shared lines belong to the site, the others are the page's own.  The markup then
+checks this.  Menus, headers, footers, sidebars, notices, adverts, forms and reader comments
+never count.  An article that holds a line of the page's own is its text as a whole, also where
+a neighbour has some of its lines; an article that the neighbour has line for line, such as a
+teaser, is not.  On pages without articles, the own lines are the text.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,17 +66,24 @@ def _of_site(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def page_lines(source: str) -> tuple[list[str], list[str]]:
-    """(lines inside article elements, other lines) of a page, site parts left out.
+    """(lines inside article elements, other lines) of a page, site parts left out."""
+    lines, articles = numbered_lines(source)
+    return [line for line, n in zip(lines, articles) if n], [line for line, n in zip(lines, articles) if not n]
+
+
+def numbered_lines(source: str) -> tuple[list[str], list[int]]:
+    """Lines of a page, site parts left out, and the number of the article each stands in, 0 outside articles.
 
     A line is the text of a block with its white space made single spaces and its
-    character references decoded.
+    character references decoded.  Articles inside another have its number.
     """
-    inside, loose, text = [], [], []
-    skipped, depth, articles, at = "", 0, 0, 0
+    lines, numbers, text = [], [], []
+    skipped, depth, articles, at, number = "", 0, 0, 0, 0
 
     def close() -> None:
         if line := " ".join(html.unescape("".join(text)).split()):
-            (inside if articles else loose).append(line)
+            lines.append(line)
+            numbers.append(number if articles else 0)
         text.clear()
 
     for tag in _TAG.finditer(source):
@@ -103,22 +113,24 @@ def page_lines(source: str) -> tuple[list[str], list[str]]:
             articles -= name == "article" and articles > 0
         elif name not in _VOID and not tag[4].endswith("/") and _of_site(name, tag[4], articles > 0):
             skipped, depth = name, 1
-        else:
-            articles += name == "article"
+        elif name == "article":
+            number += not articles
+            articles += 1
     if not skipped:
         text.append(source[at:])
     close()
-    return inside, loose
+    return lines, numbers
 
 
-def unshared_lines(lines: list[str], others: list[str]) -> list[str]:
+def unshared_lines(lines: list, others: list, values: Sequence | None = None) -> list:
     """``lines`` without a longest common subsequence with ``others``; all of them if the two pages are copies.
 
-    Each row of the table of lengths is one whole number with a bit for each line: 0 where the length grows.
+    With ``values``, one for each line, these are returned in place of the lines.  Each row of the table of lengths is one whole number with a bit for each line: 0 where the length grows.
     """
+    values = lines if values is None else values
     if lines == others:
-        return lines
-    places: dict[str, int] = {}
+        return list(values)
+    places: dict = {}
     for i, line in enumerate(lines):
         places[line] = places.get(line, 0) | 1 << i
     row, rows, full = (1 << len(lines)) - 1, [], (1 << len(lines)) - 1
@@ -135,43 +147,67 @@ def unshared_lines(lines: list[str], others: list[str]) -> list[str]:
         else:
             i, j = i - 1, j - 1
             shared.add(i)
-    return [line for i, line in enumerate(lines) if i not in shared]
+    return [value for i, value in enumerate(values) if i not in shared]
+
 
+def main_places(lines: list, articles: list[int], others: list) -> list[int]:
+    """Places of the main text among the ``lines`` of a page whose neighbour has the lines ``others``."""
+    own = unshared_lines(lines, others, range(len(lines)))
+    if not any(articles):
+        return own
+    # Where every article is the neighbour's as well, both pages show the same text.
+    main = {articles[i] for i in own} - {0} or set(articles) - {0}
+    return [i for i, article in enumerate(articles) if article in main]
 
-def _own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [" ".join(unshared_lines(lines, others or [])) for lines, others in
-                 zip(batch["lines"].to_pylist(), batch["others"].to_pylist())]
-        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
+        pages = [numbered_lines(source) for source in batch["html"].to_pylist()]
+        lines = [[xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in lines] for lines, _ in pages]
+        yield pa.RecordBatch.from_arrays([*batch.drop_columns(["html"]).columns, pa.array(lines, pa.list_(pa.int64())),
+                                          pa.array([articles for _, articles in pages], pa.list_(pa.int32()))],
+                                         names=["page_id", "page", "url", "lines", "articles"])
+
+
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = [main_places(lines, articles, others or []) for lines, articles, others in
+                  zip(*(batch[c].to_pylist() for c in ("lines", "articles", "others")))]
+        yield pa.record_batch({"page_id": batch["page_id"], "page": batch["page"], "places": pa.array(places, pa.list_(pa.int32()))})
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages = [page_lines(source) for source in batch["html"].to_pylist()]
-        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"],
-                               "text": pa.array([" ".join(inside) or None for inside, _ in pages], pa.string()),
-                               "lines": pa.array([None if inside else loose for inside, loose in pages], pa.list_(pa.string()))})
+        lines = [numbered_lines(source)[0] for source in batch["html"].to_pylist()]
+        yield pa.record_batch({"page_id": batch["page_id"], "page": batch["page"], "url": batch["url"],
+                               "lines": pa.array(lines, pa.list_(pa.string()))})
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): page_id, url, text.
 
-    NULL and empty pages have an empty text.  The neighbour of a page without an article is the
-    one before it in the order of host, path and page_id among such pages of its host, or the
-    one after it for the first.  How the pages are partitioned makes no difference.
+    NULL and empty pages have an empty text.  The neighbour of a page is the one before it in the
+    order of host, path and page_id among the pages of its host, or the one after it for the
+    first.  Repeated rows count as one page there.  How the pages are partitioned makes no difference.
+
+    Pages are compared by hashes of their lines, so texts are sent once: to what was found about their page.
     """
-    parsed = written(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-                     .mapInArrow(_parsed, "page_id long, url string, text string, lines array<string>"), "parsed-pages")
-    loose = parsed.where("text is null").select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
-                                                "lines", F.xxhash64("url", "lines").alias("tie"))
-    placed = global_row_number(loose, [F.col(c) for c in ("host", "path", "page_id", "tie")], "place")
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.xxhash64("page_id", "url", "html").alias("page"), "url",
+                         F.coalesce("html", F.lit("")).alias("html"))
+    hashed = written(pages.mapInArrow(_hashed, "page_id long, page long, url string, lines array<long>, articles array<int>")
+                     .dropDuplicates(["page_id", "page"]), "page-lines")
+    placed = global_row_number(hashed.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}).drop("url"),
+                               [F.col(c) for c in ("host", "path", "page_id", "page")], "place").drop("path")
 
     def moved(by: int, name: str) -> DataFrame:
         return placed.select((F.col("place") + by).alias("place"), F.struct("host", "lines").alias(name))
 
     others = F.when(F.col("before.host") == F.col("host"), F.col("before.lines")) \
         .when(F.col("after.host") == F.col("host"), F.col("after.lines"))
-    near = placed.join(moved(1, "before"), "place", "left").join(moved(-1, "after"), "place", "left") \
-        .select("page_id", "url", "lines", others.alias("others"))
-    return parsed.where("text is not null").select("page_id", "url", "text") \
-        .union(near.mapInArrow(_own_text, "page_id long, url string, text string"))
+    found = placed.join(moved(1, "before"), "place", "left").join(moved(-1, "after"), "place", "left") \
+        .select("page_id", "page", "lines", "articles", others.alias("others")) \
+        .mapInArrow(_placed, "page_id long, page long, places array<int>").alias("found")
+    parsed = pages.mapInArrow(_parsed, "page_id long, page long, url string, lines array<string>").alias("parsed")
+    same = (F.col("parsed.page") == F.col("found.page")) & F.col("parsed.page_id").eqNullSafe(F.col("found.page_id"))
+    return parsed.join(found, same).select(
+        "parsed.page_id", "url", F.array_join(F.transform("places", lambda i: F.get("lines", i)), " ").alias("text"))

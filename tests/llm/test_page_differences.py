@@ -33,3 +33,12 @@ def test_menus_go_and_partitions_do_not_matter(spark):
     want = {i: f"own {i}" for i in range(20)} | {90: "Text more", 91: "Home News Shop Help alone", 92: ""}
     for parts in (1, 7):
         assert {r["page_id"]: r["text"] for r in page_text.main_text(pages.repartition(parts)).collect()} == want
+
+
+def test_neighbours_decide_which_article_is_the_text(spark):
+    teaser = "<article><h2>Our shop</h2><p>Buy now</p></article>"
+    rows = [(i, f"http://a.org/{i}", f"{teaser}<article><p>Dear reader</p><p>story {i}</p></article><div>loose {i}</div>") for i in range(4)] + [
+        (10, "http://b.org/a", "<article>same</article><p>one</p>"), (11, "http://b.org/b", "<article>same</article><p>two</p>")]
+    pages = spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string")
+    got = sorted((r["page_id"], r["text"]) for r in page_text.main_text(pages).collect())
+    assert got == [(0, "Dear reader story 0")] + [(i, f"Dear reader story {i}") for i in range(4)] + [(10, "same"), (11, "same")]
