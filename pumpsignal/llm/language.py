@@ -55,10 +55,19 @@ def _sequences(word: str, n: int) -> list[str]:
 
 
 class LanguageModel:
-    """Word and letter-sequence log frequencies by language, from (lang, word, count) rows."""
+    """Word and letter-sequence log frequencies by language, from (lang, word, count) rows.
 
-    def __init__(self, counts: list[tuple[str, str, int]], cache: int = 300_000):
+    ``totals`` holds the number of all words read in each language, where ``counts`` leaves out rare ones.
+    """
+
+    def __init__(self, counts: list[tuple[str, str, int]], cache: int = 300_000, totals: dict[str, int] | None = None):
         self.languages = sorted({lang for lang, _, _ in counts})
+        repeated, read = Counter(), Counter()
+        for lang, _, n in counts:
+            read[lang] += n
+            repeated[lang] += n - 1 and n
+        #: Share of known words to expect in a new text: as many words will be new as were seen once (Good and Turing).
+        self.expected = {lang: repeated[lang] / (totals or read)[lang] for lang in self.languages}
         column = {lang: i for i, lang in enumerate(self.languages)}
         known: dict[str, list[float]] = {}
         parts: list[dict[str, list[float]]] = [{} for _ in range(LONGEST + 1)]
@@ -68,7 +77,7 @@ class LanguageModel:
                 for part in _sequences(word, size):
                     parts[size].setdefault(part, [0.5] * len(column))[column[lang]] += n
         self.row = {w: i for i, w in enumerate(known)}
-        self.parts = [dict(zip(p, self._logs(list(p.values())))) for p in parts]
+        self.parts = [({part: i for i, part in enumerate(p)}, self._logs(list(p.values()))) for p in parts]
         self.known = len(known)
         self.scores = np.zeros((self.known + cache, len(column)), np.float32)
         self.scores[:self.known] = self._logs(list(known.values()))
@@ -91,14 +100,28 @@ class LanguageModel:
 
     def _unseen(self, word: str) -> np.ndarray:
         for size in range(LONGEST, 0, -1):
-            found = [self.parts[size][p] for p in _sequences(word, size) if p in self.parts[size]]
+            row, scores = self.parts[size]
+            found = [row[p] for p in _sequences(word, size) if p in row]
             if found:
-                return np.mean(found, axis=0)
+                return np.add.reduce(scores[found], axis=0) / len(found)
         return np.zeros(len(self.languages), np.float32)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, score from 0 to 1); ``und`` with score 0 for a text without letters or a model without data."""
+        return self._language_of(words(text or ""))
+
+    def may_be_learned(self, text: str | None) -> bool:
+        """Whether ``text`` may be in a learned language: not if it has far fewer known words than texts of its likeliest language.
+
+        Words of all languages count, so mixed texts pass, and two standard deviations and more are
+        left to chance, so short ones do.
+        """
         found = words(text or "")
+        language, _ = self._language_of(found)
+        known = sum(self.row.get(w, self.known) < self.known for w in found)
+        return language == UNKNOWN or known + 2 * len(found) ** 0.5 >= self.expected[language] / 2 * len(found)
+
+    def _language_of(self, found: list[str]) -> tuple[str, float]:
         if not found or not self.languages:
             return UNKNOWN, 0.0
         rows = list(map(self.row.get, found))
@@ -145,8 +168,10 @@ def fit_language_model(labelled: DataFrame, fit_rows: int = FIT_ROWS, model_word
     counts = sample_of_each(usable, "lang", fit_rows).mapInArrow(count, "lang string, word string, n long") \
         .groupBy("lang", "word").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = counts.withColumn("place", place).orderBy("place", "lang").limit(model_words).select("lang", "word", "n")
-    return LanguageModel([tuple(r) for r in top.collect()])
+    total = F.sum("n").over(Window.partitionBy("lang"))
+    top = counts.withColumns({"place": place, "total": total}).orderBy("place", "lang").limit(model_words) \
+        .select("lang", "word", "n", "total").collect()
+    return LanguageModel([(r["lang"], r["word"], r["n"]) for r in top], totals={r["lang"]: r["total"] for r in top})
 
 
 def add_language(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "lang_score") -> DataFrame:
@@ -164,17 +189,22 @@ def add_language(docs: DataFrame, model: LanguageModel, language: str = "lang_pr
     return docs.mapInArrow(run, schema)
 
 
-def in_learned_alphabets(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Rows of ``docs`` whose text may be in a language of ``model``: half of its letters or more are of their alphabets.
+def in_learned_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Rows of ``docs`` whose text may be in a language of ``model``.
 
-    Short and mixed texts, which no single language explains well, stay.  A text without
-    letters never does.  A model without languages rules out no letters.
+    Half of its letters or more are of their alphabets, and its words are about as well known as
+    those of other texts in its likeliest language.  Short and mixed texts, which no single language
+    explains well, stay.  A text without letters never does.  A model without languages rules out no text with letters.
     """
     learned = set(alphabets("".join(list(model.row)[:model.known])))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            letters = [alphabets(t or "") for t in batch["text"].to_pylist()]
-            yield batch.filter(pa.array([bool(n) and (not learned or 2 * sum(n[a] for a in learned) >= n.total())
-                                         for n in letters], pa.bool_()))
+            kept = []
+            for text in batch["text"].to_pylist():
+                letters = alphabets(text or "")
+                kept.append(bool(letters) and (not learned or 2 * sum(letters[a] for a in learned) >= letters.total())
+                            and shared.value.may_be_learned(text))
+            yield batch.filter(pa.array(kept, pa.bool_()))
     return docs.mapInArrow(run, docs.schema)
