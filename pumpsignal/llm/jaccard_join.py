@@ -34,43 +34,82 @@ from pumpsignal.operators.components import components
 #: Nodes, and shingles of all nodes, that a block has at most on average.
 BLOCK_NODES, BLOCK_SHINGLES = 1000, 2_000_000
 _REMEMBERED = 1_000_000  # nodes a task knows to have given
+_AT_ONCE = 10_000  # pairs of counts compared at a time
 _GROWTH = 1.6  # of band sizes
 _COARSE, _FINE = 8, 11  # bits of a hash that tell its range, in the first and the second filter
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
+_FACTORS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bound."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = x ^ (x >> 30)
+    x *= _FACTORS[0]
+    x ^= x >> 27
+    x *= _FACTORS[1]
+    x ^= x >> 31
+    return x
+
+
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_LONG = 64  # bytes of a word that is hashed by itself
+_TOGETHER = 1 << 18  # bytes of text hashed at once
+
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words between ASCII white space, eight bytes of all words at a time, and where they start."""
+    inside = np.zeros(len(text) + 2, bool)
+    np.logical_not(_BLANK[np.frombuffer(text, np.uint8)], out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))  # the eight bytes from each place on
+    codes = _mix((eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64))
+    for done in range(8, _LONG, 8):
+        longer = np.flatnonzero(sizes > done)
+        if not len(longer):
+            break
+        codes[longer] = _mix(codes[longer] + (eights[starts[longer] + done] & _FIRST_BYTES[np.minimum(sizes[longer] - done, 8)]))
+    for i in np.flatnonzero(sizes > _LONG):
+        codes[i] = xxhash.xxh64_intdigest(text[starts[i]:starts[i] + sizes[i]])
+    return codes, starts
+
+
+def _runs(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of ``size`` words."""
+    runs = np.full(len(codes) - size + 1, size, np.uint64)
+    for i in range(size):
+        runs = _mix(runs) + codes[i:len(codes) - size + 1 + i]
+    return _mix(runs)
 
 
-_hashes = _WordHashes()
+def _in_slices(texts: list[str | None]) -> Iterator[list[bytes]]:
+    """The lower-cased texts in lists of about ``_TOGETHER`` bytes."""
+    held, size = [], 0
+    for text in texts:
+        held.append((text or "").encode().lower())
+        size += len(held[-1])
+        if size >= _TOGETHER:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
-def shingles(text: str | None, size: int) -> np.ndarray:
-    """Ascending distinct 64-bit hashes of the runs of ``size`` words, A-Z lower-cased.
+def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
+    """For each text the ascending distinct 64-bit hashes of its runs of ``size`` words, A-Z lower-cased.
 
-    Words are split at ASCII white space.  A shorter text has its whole word sequence as one.
+    Words are split at ASCII white space.  A shorter text has its whole word sequence as one.  Many
+    texts are hashed at once, as a call of numpy costs more than the words of one text.
     """
-    words = (text or "").encode().lower().split()
-    codes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    if not len(codes):
-        return codes
-    size = min(size, len(codes))
-    runs = np.full(len(codes) - size + 1, size, np.uint64)
-    for i in range(size):
-        runs = _mix(runs) + codes[i:len(codes) - size + 1 + i]
-    return np.unique(_mix(runs))
+    for held in _in_slices(texts):
+        codes, starts = word_hashes(b" ".join(held))
+        borders = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in held])).tolist()
+        runs = _runs(codes, size) if len(codes) >= size else codes
+        for a, b in zip(borders, borders[1:]):
+            found = np.sort(runs[a:b - size + 1]) if b - a >= size else _runs(codes[a:b], b - a) if b > a else codes[:0]
+            repeated = found[1:] == found[:-1]
+            yield found[np.concatenate([[True], ~repeated])] if repeated.any() else found
 
 
 def node_of(features: np.ndarray) -> int:
@@ -141,7 +180,7 @@ class Signatures:
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t, size) for t in batch["text"].to_pylist()]
+            sets = list(shingle_sets(batch["text"].to_pylist(), size))
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
@@ -153,7 +192,7 @@ def _fine_counts(size: int):
     """The texts' ``range_counts`` in many ranges, which tell long texts apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t, size) for t in batch["text"].to_pylist()]
+            sets = list(shingle_sets(batch["text"].to_pylist(), size))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                                    "found": pa.array([node_of(s) for s in sets], pa.int64()),
                                    "counts": pa.array([range_counts(s, _FINE) for s in sets], pa.binary())})
@@ -166,8 +205,7 @@ def _signature_rows(size: int, signatures: Signatures):
         seen = set()
         for batch in batches:
             keys, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for text in batch["text"].to_pylist():
-                features = shingles(text, size)
+            for features in shingle_sets(batch["text"].to_pylist(), size):
                 node = node_of(features)
                 if not len(features) or node in seen:
                     continue
@@ -214,49 +252,52 @@ def linked_groups(sets: list[np.ndarray], part: int, whole: int) -> np.ndarray:
     return group
 
 
-def may_link(sizes: np.ndarray, counts: np.ndarray, part: int, whole: int) -> np.ndarray:
+def may_link(sizes: np.ndarray, counts: np.ndarray, part: int, whole: int, cells: np.ndarray | None = None) -> np.ndarray:
     """Which sets could have a similarity of ``part / whole`` to another, judged by their ``range_counts``.
 
-    Two sets share at most the smaller count of each range, so no similar pair is lost.
+    Two sets share at most the smaller count of each range, so no similar pair is lost.  With
+    ``cells``, ascending numbers, only sets of the same cell are compared.
     """
+    cells = np.zeros(len(sizes), np.int64) if cells is None else cells
     full = (counts == 255).any(axis=1)
     able = np.zeros(len(sizes), bool)
-    for i in range(len(sizes)):
-        if not able[i]:
-            common = np.minimum(counts[i], counts).sum(axis=1, dtype=np.int64)
-            fits = (whole * common >= part * (sizes[i] + sizes - common)) | full | full[i]
-            fits[i] = False
-            if fits.any():
-                able |= fits
-                able[i] = True
+    first = np.arange(len(sizes))
+    for apart in range(1, len(sizes)):  # each set with the one so many places on, in all cells at once
+        first = first[first + apart < len(sizes)]
+        first = first[cells[first] == cells[first + apart]]
+        if not len(first):
+            break
+        open_ = first[~(able[first] & able[first + apart])]
+        for a in np.split(open_, range(_AT_ONCE, len(open_), _AT_ONCE)):
+            b = a + apart
+            common = np.minimum(counts[a], counts[b]).sum(axis=1, dtype=np.int64)
+            fits = (whole * common >= part * (sizes[a] + sizes[b] - common)) | full[a] | full[b]
+            able[a[fits]] = able[b[fits]] = True
     return able
 
 
 def _may_link(part: int, whole: int):
     """The rows of the sorted input that could link to another of their (leader, left, right)."""
-    def kept(rows: list) -> list:
-        if len(rows) < 2:
-            return []
-        counts = np.frombuffer(b"".join(r[-1] for r in rows), np.uint8).reshape(len(rows), -1)
-        able = may_link(np.array([r[-2] for r in rows]), counts, part, whole)
-        return [r[:5] for r, a in zip(rows, able) if a]
-
-    def batch_of(rows: list) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(
-            (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))], ["leader", "left", "right", "node", "doc_id"])
+    def kept(rows: pa.Table, cells: np.ndarray) -> pa.RecordBatch:
+        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint8).reshape(len(rows), -1 if len(rows) else 1)
+        able = may_link(rows["n_shingles"].to_numpy(), counts, part, whole, cells)
+        found = rows.select(["leader", "left", "right", "node", "doc_id"]).filter(pa.array(able)).combine_chunks()
+        return pa.record_batch([c.combine_chunks() for c in found.columns], found.column_names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, rows = None, []
+        rest = None  # rows of a cell that may go on in the next batch
         for batch in batches:
-            out = []
-            for row in zip(*(batch[c].to_pylist() for c in (
-                    "leader", "left", "right", "node", "doc_id", "n_shingles", "counts"))):
-                if row[:3] != cell:
-                    out += kept(rows)
-                    cell, rows = row[:3], []
-                rows.append(row)
-            yield batch_of(out)
-        yield batch_of(kept(rows))
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            if not len(rows):
+                continue
+            keys = [rows[c].to_numpy() for c in ("leader", "left", "right")]
+            cells = np.concatenate([[0], np.cumsum(np.any([k[1:] != k[:-1] for k in keys], axis=0))])
+            last = int(np.searchsorted(cells, cells[-1]))
+            yield kept(rows.slice(0, last), cells[:last])
+            rest = rows.slice(last)
+        if rest:
+            yield kept(rest, np.zeros(len(rest), np.int64))
     return run
 
 
@@ -271,13 +312,13 @@ def _compare(size: int, part: int, whole: int):
         cell, rows = None, {}
         for batch in batches:
             a, b = [], []
-            for *key, node, text in zip(*(batch[c].to_pylist() for c in ("leader", "left", "right", "node", "text"))):
+            sets = shingle_sets(batch["text"].to_pylist(), size)
+            for *key, node, features in zip(*(batch[c].to_pylist() for c in ("leader", "left", "right", "node")), sets):
                 if key != cell:
                     if len(rows) > 1:
                         found = links(rows)
                         a, b = a + found[0], b + found[1]
                     cell, rows = key, {}
-                features = shingles(text, size)
                 if node_of(features) == node:
                     rows[node] = features
             yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})

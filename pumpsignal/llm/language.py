@@ -26,10 +26,13 @@ MODEL_WORDS = 60_000
 LONGEST = 5
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
+_ASCII_LETTERS = "".join(chr(c).lower() if chr(c).isalpha() else " " for c in range(128))
 
 
 def words(text: str) -> list[str]:
     """Lower-case runs of letters."""
+    if text.isascii():  # much faster than the pattern, with the same words
+        return text.translate(_ASCII_LETTERS).split()
     found = _WORD.findall(text.lower())
     return found if any(c.isalpha() for w in found for c in w) else []
 
@@ -43,6 +46,10 @@ def _alphabet(char: str) -> str:
 def alphabets(text: str) -> Counter:
     """Number of letters of each alphabet."""
     found = Counter()
+    if text.isascii():
+        if letters := sum(map(len, words(text))):
+            found["LATIN"] = letters
+        return found
     for char, n in Counter(text).items():
         if name := _alphabet(char):
             found[name] += n
@@ -108,7 +115,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, score from 0 to 1); ``und`` with score 0 for a text without letters or a model without data."""
-        return self._language_of(words(text or ""))
+        return self._language_of(words(text or ""))[:2]
 
     def may_be_learned(self, text: str | None) -> bool:
         """Whether ``text`` may be in a learned language: not if it has far fewer known words than texts of its likeliest language.
@@ -117,13 +124,13 @@ class LanguageModel:
         left to chance, so short ones do.
         """
         found = words(text or "")
-        language, _ = self._language_of(found)
-        known = sum(self.row.get(w, self.known) < self.known for w in found)
+        language, _, known = self._language_of(found)
         return language == UNKNOWN or known + 2 * len(found) ** 0.5 >= self.expected[language] / 2 * len(found)
 
-    def _language_of(self, found: list[str]) -> tuple[str, float]:
+    def _language_of(self, found: list[str]) -> tuple[str, float, int]:
+        """(language, score, number of words that the model knows) of the words of a text."""
         if not found or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0
         rows = list(map(self.row.get, found))
         if None in rows:
             if len(self.row) + len(found) > len(self.scores):  # forget words remembered since the fit
@@ -139,13 +146,15 @@ class LanguageModel:
                         self.row[word] = rows[i] = len(self.row)
                     else:
                         total += score
-            total += self.scores[[r for r in rows if r is not None]].sum(axis=0, dtype=np.float64)
+            at = np.array([r for r in rows if r is not None], np.int64)
+            total += self.scores[at].sum(axis=0, dtype=np.float64)
         else:
-            total = self.scores[rows].sum(axis=0, dtype=np.float64)
+            at = np.array(rows)
+            total = self.scores[at].sum(axis=0, dtype=np.float64)
         # Words of a text depend on each other: the evidence grows with the root of their number.
         share = np.exp((total - total.max()) / np.sqrt(len(found)))
         best = int(total.argmax())
-        return self.languages[best], float(share[best] / share.sum())
+        return self.languages[best], float(share[best] / share.sum()), int((at < self.known).sum())
 
 
 def fit_language_model(labelled: DataFrame, fit_rows: int = FIT_ROWS, model_words: int = MODEL_WORDS) -> LanguageModel:
