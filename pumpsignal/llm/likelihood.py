@@ -1,24 +1,26 @@
 """How likely a text is under a byte model of the corpus, by context-tree weighting.
 
-A text is a sequence of words, each closed by a space, and an end.  Every byte is coded as
-eight binary choices.  Each choice is predicted from the bytes before it in its word, mixing the
+A text is a sequence of words and an end, parted by single spaces.  Every byte is coded as
+eight binary choices.  Each choice is predicted from the bytes before it in the text, across words, mixing the
 Krichevsky-Trofimov estimates of all context lengths from 0 to ``DEPTH`` with the weights that the
-corpus earned them (Willems, Shtarkov and Tjalkens, 1995).  Contexts begin at the word, so a word
-has one probability wherever it stands, and is scored once for the whole corpus.
+corpus earned them (Willems, Shtarkov and Tjalkens, 1995).
 
-Nothing of the corpus is left out: words are counted by Spark, and so are the byte sequences in them.  Those
+Nothing of the corpus is left out: words are counted by Spark, and so are the byte sequences of the texts.  Those
 that end in the same two context bytes form a subtree that one task weighs; the two levels above all subtrees are
-weighed together.  Only tables of bounded size are sent to tasks: the most frequent words, and blocks
-of ``BLOCK`` byte sequences, as many as there are.  Words outside the frequent ones are joined.
+weighed together.  Only tables of bounded size are sent to tasks: the most frequent words and byte sequences.
+The others are joined.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,8 @@ DEPTH = 5                  # bytes of context
 SHARED = 2                 # levels above the subtrees
 FREQUENT = 200_000         # words whose scores every task holds
 LONGEST_FREQUENT = 64      # bytes; longer words are joined
-BLOCK = 1_000_000          # byte sequences scored at a time
+BLOCK = 2_000_000          # byte sequences whose scores every task holds
+SLICE = 1 << 20            # bytes of text turned into byte sequences at a time
 END = b"\n"                # the end of a text, counted as a word
 _COUNTED = 500_000         # distinct words a task gathers before it passes them on
 
@@ -60,22 +63,55 @@ def _count_words(docs: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("seen").alias("seen"))
 
 
-def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of ``words``, and the space behind each, with its context; and the number of the word it belongs to.
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut to about ``SLICE`` bytes of text each, so that arrays over their bytes stay small."""
+    for batch in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE
+        for a, b in pairwise([0, *np.flatnonzero(np.diff(part)) + 1, batch.num_rows]):
+            yield batch.slice(a, b - a)
 
-    A gram is a whole number: the context bytes, the nearest highest, then the byte itself.  The space
-    before a word belongs to the context; in front of it are zeros.
+
+def text_grams(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of ``texts`` (lists of words) with its context, and the number of the text it belongs to; a slice at a time.
+
+    A gram is a whole number: the context bytes, the nearest highest, then the byte itself.  A text has
+    a space before it, which belongs to the context; in front of it are zeros.
     """
-    sizes = np.array([len(w) + 2 for w in words])
-    data = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8).astype(np.int64)
-    owner = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    grams = data.copy()
-    for back in range(1, DEPTH + 1):
-        near = np.concatenate([np.zeros(back, np.int64), data])[:len(data)]
-        grams += np.where(place >= back, near, 0) << 8 * (DEPTH + 1 - back)
-    coded = place > 0
-    return grams[coded], owner[coded]
+    fronted = [bytes(DEPTH - 1) + b" " + b" ".join(words) for words in texts]
+    ends = np.cumsum([len(t) for t in fronted], dtype=np.int64) - DEPTH  # a byte has the place where its context begins
+    data = np.frombuffer(b"".join([*fronted, bytes(7 - DEPTH)]), np.uint8)
+    windows = np.ndarray(max(len(data) - 7, 0), "<i8", data, strides=(1,))  # the eight bytes from each place on
+    coded = np.ones(len(windows), bool)
+    coded[(ends[:-1, None] + np.arange(DEPTH)).ravel()] = False  # what stands before a text is no part of it
+    for start in range(0, len(windows), SLICE):
+        stop = min(start + SLICE, len(windows))
+        grams = (windows[start:stop] & (1 << 8 * DEPTH) - 1) << 8 | data[start + DEPTH:stop + DEPTH]
+        owner = np.repeat(np.arange(len(texts)), np.diff(np.clip(ends, start, stop), prepend=start))
+        yield grams[coded[start:stop]], owner[coded[start:stop]]
+
+
+def _count_grams(docs: DataFrame) -> DataFrame:
+    """(gram, learned): occurrences in the texts to learn from, 0 for grams that only other texts have."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            grams, counts = (np.concatenate(c) for c in zip(*found))
+            kinds, place = np.unique(grams, return_inverse=True)
+            return pa.record_batch([pa.array(kinds), pa.array(np.bincount(place, counts, len(kinds)).astype(np.int64))], ["gram", "learned"])
+
+        found, held = [], 0
+        for batch in _in_slices(batches):
+            learn = batch["learn"].to_numpy(zero_copy_only=False)
+            for grams, owner in text_grams([_words(t) for t in batch["text"].to_pylist()]):
+                kinds, counts = np.unique(grams << 1 | learn[owner], return_counts=True)
+                found.append((kinds >> 1, counts * (kinds & 1)))
+                held += len(kinds)
+            if held > BLOCK:
+                yield rows()
+                found, held = [], 0
+        if found:
+            yield rows()
+
+    return docs.select("text", "learn").mapInArrow(count, "gram long, learned long").groupBy("gram").agg(F.sum("learned").alias("learned"))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -154,7 +190,7 @@ def _subtree(rows: pa.Table) -> pa.Table:
 
 
 def _gram_scores(grams: DataFrame) -> DataFrame:
-    """(gram, score): log10 probability of the last byte of each gram after the others."""
+    """(gram, learned, score): ``score`` is the log10 probability of the last byte of a gram after the others."""
     high = 8 * (DEPTH - SHARED + 1)
     trees = written(grams.groupBy(F.expr(f"shiftright(gram, {high})")).applyInArrow(
         _subtree, "gram long, learned long, chance array<double>, weighted array<double>"), "context-trees")
@@ -176,66 +212,22 @@ def _gram_scores(grams: DataFrame) -> DataFrame:
             one = added[at] + left[at] * np.where(np.isnan(chance), last[at], chance)
             bits = (grams[:, None] >> np.arange(7, -1, -1)) & 1
             scores = np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=1)
-            yield pa.record_batch([pa.array(grams), pa.array(scores)], ["gram", "score"])
-
-    return trees.select("gram", "chance").mapInArrow(score, "gram long, score double")
-
+            yield pa.record_batch([rows["gram"], rows["learned"], pa.array(scores)], ["gram", "learned", "score"])
 
-def _in_batches(words: list[bytes], size: int = 1 << 22) -> Iterator[tuple[int, int]]:
-    """Slices of ``words`` of about ``size`` bytes, so that arrays over their bytes stay small."""
-    start = held = 0
-    for i, word in enumerate(words):
-        held += len(word) + 2
-        if held >= size:
-            yield start, i + 1
-            start, held = i + 1, 0
-    if start < len(words):
-        yield start, len(words)
+    return trees.select("gram", "learned", "chance").mapInArrow(score, "gram long, learned long, score double")
 
 
-def score_words(words: DataFrame) -> DataFrame:
-    """``words`` (word, learned, ...) with ``score``, the log10 probability of each word.
+def _most_learned(scores: DataFrame) -> tuple[pd.Index, np.ndarray]:
+    """Grams and scores of the about ``BLOCK`` grams that were learned most often."""
+    kinds = scores.count()
+    if kinds > BLOCK:
+        scores = scores.where(F.col("learned") > scores.approxQuantile("learned", [1 - BLOCK / kinds], 0.001)[0])
+    held = scores.select("gram", "score").toArrow()
+    return pd.Index(held["gram"].to_numpy()), held["score"].to_numpy()
 
-    ``learned`` is how often the word was seen in the texts to learn from, 0 for words to score only.
-    """
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, counts = batch["word"].to_pylist(), batch["learned"].to_numpy(zero_copy_only=False)
-            for a, b in _in_batches(names):
-                found, owner = word_grams(names[a:b])
-                kinds, place = np.unique(found, return_inverse=True)
-                sums = np.bincount(place, counts[a:b][owner], len(kinds)).astype(np.int64)
-                yield pa.record_batch([pa.array(kinds), pa.array(sums)], ["gram", "learned"])
-
-    counted = words.select("word", "learned").mapInArrow(grams, "gram long, learned long").groupBy("gram").agg(F.sum("learned").alias("learned"))
-    scores = written(_gram_scores(counted), "gram-scores")
-    blocks = max(1, -(-scores.count() // BLOCK))
-    words = words.withColumn("score", F.lit(0.0))
-    for block in range(blocks):
-        part = scores.where(F.pmod(F.xxhash64("gram"), F.lit(blocks)) == block).toArrow().sort_by("gram")
-        table = words.sparkSession.sparkContext.broadcast((part["gram"].to_numpy(), part["score"].to_numpy()))
-        words = written(_with_block(words, table), "word-scores")
-    return words
-
-
-def _with_block(words: DataFrame, table) -> DataFrame:
-    """Add the scores of the grams in one block to the words that hold them."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, scores = table.value
-        for batch in batches:
-            names = batch["word"].to_pylist()
-            total = batch["score"].to_numpy(zero_copy_only=False).copy()
-            for a, b in _in_batches(names):
-                found, owner = word_grams(names[a:b])
-                at = np.minimum(np.searchsorted(grams, found), max(len(grams) - 1, 0))
-                hits = grams[at] == found if len(grams) else np.zeros(len(found), bool)
-                total[a:b] += np.bincount(owner[hits], scores[at[hits]], b - a)
-            yield batch.set_column(batch.schema.get_field_index("score"), "score", pa.array(total))
 
-    return words.mapInArrow(add, words.schema)
-
-
-_PARTS = "row long, doc_id long, learn boolean, bytes long, n_tokens long, n_known long, base_score double, score double, word binary, times long"
+_PARTS = "row long, doc_id long, learn boolean, bytes long, n_tokens long, n_known long, base_score double, score double, " \
+         "words array<binary>, grams array<long>"
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -247,38 +239,54 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     end alone; a NULL ``learn`` is false.  Repeated rows are scored each; other columns play no part.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    words = score_words(written(_count_words(docs), "words"))
+    words = written(_count_words(docs), "words")
     total, kinds = words.agg(F.sum("learned"), F.count_if(F.col("learned") > 0)).first()
     total = total or 0
     base = F.log10((F.col("learned") + 0.1) / (total + 0.1 * (kinds + 1)))
-    words = words.select("word", "seen", (F.col("learned") > 0).cast("long").alias("known"), base.alias("base"), "score")
+    words = words.select("word", "seen", (F.col("learned") > 0).cast("long").alias("known"), base.alias("base"))
     top = words.where(F.length("word") <= LONGEST_FREQUENT).orderBy(F.desc("seen"), "word").limit(FREQUENT).toArrow().to_pydict()
+    grams = written(_gram_scores(_count_grams(docs)), "gram-scores")
     frequent = docs.sparkSession.sparkContext.broadcast(
-        {w: values for w, *values in zip(top["word"], top["known"], top["base"], top["score"])})
+        ({w: values for w, *values in zip(top["word"], top["known"], top["base"])}, *_most_learned(grams)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, row = frequent.value, TaskContext.get().partitionId() << 33
-        names = [c.split()[0] for c in _PARTS.split(", ")]
-        types = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 3, pa.float64(), pa.float64(), pa.binary(), pa.int64()]
-        for batch in batches:
-            rows = []
-            for doc_id, text, learn in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "learn"))):
-                tokens, known, base, score = _words(text), 0, 0.0, 0.0
+        held, keys, scores = frequent.value
+        row = TaskContext.get().partitionId() << 33
+        for batch in _in_slices(batches):
+            texts = [_words(t) for t in batch["text"].to_pylist()]
+            known, base, rare_words = [], [], []
+            for tokens in texts:
+                seen, points, rare = 0, 0.0, []
                 for word, times in Counter(tokens).items():
-                    found = held.get(word)
-                    if found:
-                        known, base, score = known + times * found[0], base + times * found[1], score + times * found[2]
+                    if found := held.get(word):
+                        seen, points = seen + times * found[0], points + times * found[1]
                     else:
-                        rows.append((row, None, None, None, None, None, None, None, word, times))
-                size = sum(map(len, tokens)) + len(tokens)
-                rows.append((row, doc_id, learn, size, len(tokens), known, base, score, None, None))
-                row += 1
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(types), types)], names)
+                        rare += [word] * times
+                known.append(seen)
+                base.append(points)
+                rare_words.append(rare)
+            total, rare, owners = np.zeros(len(texts)), [], []
+            for grams, owner in text_grams(texts):
+                at = keys.get_indexer(grams)
+                hits = at >= 0
+                total += np.bincount(owner[hits], scores[at[hits]], len(texts))
+                rare.append(grams[~hits])
+                owners.append(owner[~hits])
+            borders = np.searchsorted(np.concatenate(owners), np.arange(len(texts) + 1)).astype(np.int32)
+            yield pa.record_batch([
+                pa.array(np.arange(row, row + len(texts))), batch["doc_id"], batch["learn"],
+                pa.array([sum(map(len, t)) + len(t) - 1 for t in texts], pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
+                pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(total), pa.array(rare_words, pa.list_(pa.binary())),
+                pa.ListArray.from_arrays(borders, np.concatenate(rare))],
+                [c.split()[0] for c in _PARTS.split(", ")])
+            row += len(texts)
 
     parts = written(docs.mapInArrow(score, _PARTS), "text-scores")
-    rare = parts.where("word is not null").select("row", "word", "times").join(words, "word").groupBy("row") \
-        .agg(*[F.sum(F.col("times") * F.col(c)).alias(f"rare_{c}") for c in ("known", "base", "score")])
-    both = parts.where("word is null").join(rare, "row", "left")
+    rare_words = parts.select("row", F.explode("words").alias("word")).join(words, "word").groupBy("row") \
+        .agg(F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"))
+    rare_grams = parts.select("row", F.explode("grams").alias("gram")).join(grams.select("gram", "score"), "gram").groupBy("row") \
+        .agg(F.sum("score").alias("rare_score"))
+    both = parts.drop("words", "grams").join(rare_words, "row", "left").join(rare_grams, "row", "left")
 
     def plus(own: str, rare: str) -> Column:
         return F.col(own) + F.coalesce(F.col(f"rare_{rare}"), F.lit(0))

@@ -19,9 +19,9 @@ def tree_probability(data, depth):
     return estimate / 2 + math.prod(tree_probability([d for d in data if d[0][depth] == s], depth + 1) for s in symbols) / 2
 
 
-def coded_bits(word):
-    """(choices made so far, context, bit) for the bytes of a short word and the space behind it."""
-    stream = b" " + word + b" "
+def coded_bits(text):
+    """(choices made so far, context, bit) for the bytes of a short text and its end."""
+    stream = b" " + text + b" \n"
     for i in range(1, len(stream)):
         context = tuple(stream[i - back] if back <= i else 0 for back in range(1, likelihood.DEPTH + 1))
         for choice in range(8):
@@ -29,17 +29,38 @@ def coded_bits(word):
 
 
 def test_word_scores_equal_a_plain_context_tree(spark):
-    counts = {b"the": 5, b"then": 2, b"hen": 1, b"\xc3\xa9": 3, b"a": 4, b"ten": 2}
-    rows = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, learned long")
-    got = {bytes(r["word"]): r["score"] for r in likelihood.score_words(rows.repartition(3)).collect()}
+    """Contexts reach over the spaces between words."""
+    counts = {b"the": 5, b"then a hen": 2, b"hen": 1, b"\xc3\xa9 the": 3, b"a": 4, b"a ten the": 2}
+    docs = spark.createDataFrame([(i, text.decode()) for i, text in enumerate(counts) for _ in range(counts[text])], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in likelihood.score_texts(docs.repartition(3), F.lit(True)).collect()}
     seen = {}
-    for word, times in counts.items():
-        for node, context, bit in coded_bits(word):
+    for text, times in counts.items():
+        for node, context, bit in coded_bits(text):
             seen.setdefault(node, []).extend([(context, bit)] * times)
-    for word in counts:
+    for i, text in enumerate(counts):
         want = sum(math.log10(tree_probability(seen[node] + [(context, bit)], 0) / tree_probability(seen[node], 0))
-                   for node, context, bit in coded_bits(word))
-        assert got[word] == pytest.approx(want, abs=1e-9), word
+                   for node, context, bit in coded_bits(text))
+        assert got[i] == pytest.approx(want, abs=1e-9), text
+
+
+def test_grams_are_the_same_wherever_slices_are_cut(monkeypatch):
+    texts = [[b"then", b"a", b"hen", b"\n"], [b"\n"], [b"ten", b"\n"]]
+    want = []
+    for i, words in enumerate(texts):
+        stream = bytes(likelihood.DEPTH - 1) + b" " + b" ".join(words)
+        for end in range(likelihood.DEPTH, len(stream)):
+            context = int.from_bytes(stream[end - likelihood.DEPTH:end], "little")
+            want.append((context << 8 | stream[end], i))
+    for cut in (1, 3, 7, 1000):
+        monkeypatch.setattr(likelihood, "SLICE", cut)
+        got = [(int(g), int(o)) for grams, owner in likelihood.text_grams(texts) for g, o in zip(grams, owner, strict=True)]
+        assert got == want, cut
+
+
+def test_a_word_is_likelier_after_the_word_it_followed(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["red fox", "big cat"] * 20 + ["red cat", "red fox"])], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in likelihood.score_texts(docs, F.col("doc_id") < 40).collect()}
+    assert scores[41] > scores[40] + 1
 
 
 def test_bytes_after_one_context_share_one_unit_of_probability(spark):
