@@ -11,14 +11,15 @@ signature leads all that have it.  The exact similarity is taken among the follo
 each leader: any two nodes that share a signature share its leader.  Many followers are cut
 into blocks, and each pair of blocks is compared by itself.  Before any text is sent there,
 counts of shingles by hash range rule out the nodes that cannot link to another: first few
-counts for all, then more for those that are left.  Nodes that are joined already are not compared again.  Links
+counts for all, then more for those that are left.  These also part the followers of a leader into groups without
+a possible link between them, which are compared by themselves.  Nodes that are joined already are not compared again.  Links
 leave a comparison as a spanning forest, never as all pairs.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -37,6 +38,8 @@ _REMEMBERED = 1_000_000  # nodes a task knows to have given
 _AT_ONCE = 10_000  # pairs of counts compared at a time
 _GROWTH = 1.6  # of band sizes
 _COARSE, _FINE = 8, 11  # bits of a hash that tell its range, in the first and the second filter
+_CELL = ["leader", "left", "right"]  # a leader and two blocks of its followers
+_GROUP = [*_CELL, "likely"]  # those of them that possible links connect
 
 
 _FACTORS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -252,36 +255,64 @@ def linked_groups(sets: list[np.ndarray], part: int, whole: int) -> np.ndarray:
     return group
 
 
-def may_link(sizes: np.ndarray, counts: np.ndarray, part: int, whole: int, cells: np.ndarray | None = None) -> np.ndarray:
-    """Which sets could have a similarity of ``part / whole`` to another, judged by their ``range_counts``.
+def _possible_links(sizes: np.ndarray, counts: np.ndarray, part: int, whole: int, cells: np.ndarray | None,
+                    settled: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of sets whose similarity could be ``part / whole``, judged by their ``range_counts``, but for ``settled`` ones.
 
     Two sets share at most the smaller count of each range, so no similar pair is lost.  With
     ``cells``, ascending numbers, only sets of the same cell are compared.
     """
     cells = np.zeros(len(sizes), np.int64) if cells is None else cells
     full = (counts == 255).any(axis=1)
-    able = np.zeros(len(sizes), bool)
     first = np.arange(len(sizes))
     for apart in range(1, len(sizes)):  # each set with the one so many places on, in all cells at once
         first = first[first + apart < len(sizes)]
         first = first[cells[first] == cells[first + apart]]
         if not len(first):
             break
-        open_ = first[~(able[first] & able[first + apart])]
+        open_ = first[~settled(first, first + apart)]
         for a in np.split(open_, range(_AT_ONCE, len(open_), _AT_ONCE)):
             b = a + apart
             common = np.minimum(counts[a], counts[b]).sum(axis=1, dtype=np.int64)
             fits = (whole * common >= part * (sizes[a] + sizes[b] - common)) | full[a] | full[b]
-            able[a[fits]] = able[b[fits]] = True
+            yield a[fits], b[fits]
+
+
+def may_link(sizes: np.ndarray, counts: np.ndarray, part: int, whole: int, cells: np.ndarray | None = None) -> np.ndarray:
+    """Which sets could have a similarity of ``part / whole`` to another of their cell."""
+    able = np.zeros(len(sizes), bool)
+    for a, b in _possible_links(sizes, counts, part, whole, cells, lambda a, b: able[a] & able[b]):
+        able[a] = able[b] = True
     return able
 
 
-def _may_link(part: int, whole: int):
-    """The rows of the sorted input that could link to another of their (leader, left, right)."""
+def likely_groups(sizes: np.ndarray, counts: np.ndarray, part: int, whole: int, cells: np.ndarray | None = None) -> np.ndarray:
+    """For each set, the index of the first set of its cell that possible links lead to."""
+    group = np.arange(len(sizes))
+    for a, b in _possible_links(sizes, counts, part, whole, cells, lambda a, b: group[a] == group[b]):
+        while len(apart := np.flatnonzero(group[a] != group[b])):
+            a, b = a[apart], b[apart]
+            np.minimum.at(group, np.maximum(group[a], group[b]), np.minimum(group[a], group[b]))
+            while (group[group] != group).any():
+                group = group[group]
+    return group
+
+
+def _may_link(part: int, whole: int, grouped: bool = False):
+    """The rows of the sorted input that could link to another of their (leader, left, right).
+
+    With ``grouped``, the first node that possible links lead to is added as ``likely``.
+    """
     def kept(rows: pa.Table, cells: np.ndarray) -> pa.RecordBatch:
         counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint8).reshape(len(rows), -1 if len(rows) else 1)
-        able = may_link(rows["n_shingles"].to_numpy(), counts, part, whole, cells)
-        found = rows.select(["leader", "left", "right", "node", "doc_id"]).filter(pa.array(able)).combine_chunks()
+        found = rows.select([*_CELL, "node", "doc_id"])
+        if grouped:
+            group = likely_groups(rows["n_shingles"].to_numpy(), counts, part, whole, cells)
+            able = np.bincount(group, minlength=len(rows))[group] > 1
+            found = found.append_column("likely", pa.array(rows["node"].to_numpy()[group]))
+        else:
+            able = may_link(rows["n_shingles"].to_numpy(), counts, part, whole, cells)
+        found = found.filter(pa.array(able)).combine_chunks()
         return pa.record_batch([c.combine_chunks() for c in found.columns], found.column_names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,7 +322,7 @@ def _may_link(part: int, whole: int):
             rows = pa.concat_tables([rest, rows]) if rest else rows
             if not len(rows):
                 continue
-            keys = [rows[c].to_numpy() for c in ("leader", "left", "right")]
+            keys = [rows[c].to_numpy() for c in _CELL]
             cells = np.concatenate([[0], np.cumsum(np.any([k[1:] != k[:-1] for k in keys], axis=0))])
             last = int(np.searchsorted(cells, cells[-1]))
             yield kept(rows.slice(0, last), cells[:last])
@@ -302,7 +333,7 @@ def _may_link(part: int, whole: int):
 
 
 def _compare(size: int, part: int, whole: int):
-    """Links within each (leader, left, right) of the sorted input, as rows from a node to the first of its group."""
+    """Links within each likely group of the sorted input, as rows from a node to the first of its group."""
     def links(rows: dict[int, np.ndarray]) -> tuple[list, list]:
         nodes = list(rows)
         group = linked_groups(list(rows.values()), part, whole)
@@ -313,7 +344,7 @@ def _compare(size: int, part: int, whole: int):
         for batch in batches:
             a, b = [], []
             sets = shingle_sets(batch["text"].to_pylist(), size)
-            for *key, node, features in zip(*(batch[c].to_pylist() for c in ("leader", "left", "right", "node")), sets):
+            for *key, node, features in zip(*(batch[c].to_pylist() for c in (*_GROUP, "node")), sets):
                 if key != cell:
                     if len(rows) > 1:
                         found = links(rows)
@@ -342,8 +373,8 @@ def _cells(near: DataFrame, nodes: DataFrame) -> DataFrame:
                 "node", "doc_id", "n_shingles", "counts")
 
 
-def _by_cell(rows: DataFrame) -> DataFrame:
-    return rows.repartition("leader", "left", "right").sortWithinPartitions("leader", "left", "right")
+def _together(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.repartition(*key).sortWithinPartitions(*key)
 
 
 def _wanted(docs: DataFrame, cells: DataFrame) -> DataFrame:
@@ -358,21 +389,20 @@ def _in_cells(docs: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame, cells: DataFrame, compare) -> DataFrame:
-    """Components of the nodes that ``compare`` links within any of ``cells``.
+    """Components of the nodes that ``compare`` links within any likely group of ``cells``.
 
     Near copies follow many leaders together.  So each node is compared under its smallest leader first, and
-    then only in the cells that are not yet in one component.
+    then only in the groups that are not yet in one component.
     """
     def compared(cells: DataFrame, name: str) -> DataFrame:
-        rows = _in_cells(_wanted(docs, cells), cells).select("leader", "left", "right", "node", "text")
-        return written(_by_cell(rows).mapInArrow(compare, "a long, b long"), name)
+        rows = _in_cells(_wanted(docs, cells), cells).select(*_GROUP, "node", "text")
+        return written(_together(rows, _GROUP).mapInArrow(compare, "a long, b long"), name)
 
     smallest = cells.groupBy("node").agg(F.min("leader").alias("leader"))
     links = compared(written(cells.join(smallest, ["node", "leader"]), "first-comparisons"), "first-links")
     joined = cells.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    cell = ["leader", "left", "right"]
-    split = joined.groupBy(*cell).agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select(*cell)
-    rest = written(cells.join(split, cell), "other-comparisons")
+    split = joined.groupBy(*_GROUP).agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select(*_GROUP)
+    rest = written(cells.join(split, _GROUP), "other-comparisons")
     return components(links.union(compared(rest, "other-links")))
 
 
@@ -396,9 +426,10 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
     near = rows.select("node", F.min("node").over(Window.partitionBy("signature")).alias("leader")) \
         .where("node != leader").distinct()
     cell = "leader long, left int, right int, node long, doc_id long"
-    cells = written(_by_cell(_cells(written(near, "near"), nodes)).mapInArrow(_may_link(part, whole), cell), "likely-comparisons")
+    cells = written(_together(_cells(written(near, "near"), nodes), _CELL).mapInArrow(_may_link(part, whole), cell), "likely-comparisons")
     fine = _wanted(docs, cells).mapInArrow(_fine_counts(shingle), "doc_id long, n_shingles long, found long, counts binary")
-    cells = written(_by_cell(_in_cells(fine, cells).where("found = node")).mapInArrow(_may_link(part, whole), cell), "comparisons")
+    cells = written(_together(_in_cells(fine, cells).where("found = node"), _CELL)
+                    .mapInArrow(_may_link(part, whole, grouped=True), f"{cell}, likely long"), "comparisons")
     links = _links(docs, cells, _compare(shingle, part, whole))
 
     linked = links.join(nodes, "node")

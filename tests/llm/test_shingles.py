@@ -1,6 +1,6 @@
 import numpy as np
 
-from pumpsignal.llm.jaccard_join import may_link, shingle_sets
+from pumpsignal.llm.jaccard_join import likely_groups, may_link, shingle_sets
 
 
 def test_texts_hashed_together_have_the_shingles_of_each_alone():
@@ -18,3 +18,9 @@ def test_only_sets_of_one_cell_are_compared():
     counts = np.array([[4, 4], [4, 4], [4, 4], [8, 0], [0, 8], [8, 1]], np.uint8)
     able = may_link(counts.sum(axis=1).astype(int), counts, 80, 100, np.array([0, 1, 1, 2, 2, 2]))
     assert able.tolist() == [False, True, True, True, False, True]
+
+
+def test_sets_without_a_possible_link_are_in_groups_of_their_own():
+    counts = np.array([[4, 4, 0], [0, 0, 8], [4, 5, 0], [0, 1, 8], [5, 5, 0], [8, 0, 0], [4, 4, 0]], np.uint8)
+    groups = likely_groups(counts.sum(axis=1).astype(int), counts, 80, 100, np.array([0, 0, 0, 0, 0, 0, 1]))
+    assert groups.tolist() == [0, 1, 0, 1, 0, 5, 6]
