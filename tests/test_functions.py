@@ -106,3 +106,10 @@ def test_pressure_and_sigmoid(spark):
                   scores.sigmoid(scores.pump_logit(F.col("z1"), F.col("z1"), F.col("z1"))).alias("s1"),
                   scores.sigmoid(F.lit(-1e6)).alias("sat")).collect()[0]
     assert round(r["sp"], 6) == 0.1 and r["s0"] == 0.5 and round(r["s1"], 6) == 0.982014 and r["sat"] == 0.0
+
+
+def test_strip_text_removes_what_python_counts_as_white_space(spark):
+    blank = [chr(c) for c in range(1, 0x10000) if chr(c).isspace()]
+    raw = [f"{c}\n a{c}b {c}" for c in [*blank, "\u200b", "\ufeff", "\u180e", "\x1b"]] + ["", " ", "".join(blank)]
+    rows = spark.createDataFrame([(t,) for t in raw], "raw string").select("raw", text.strip_text(F.col("raw")).alias("stripped")).collect()
+    assert [r.stripped for r in rows] == [r.raw.strip() for r in rows]
